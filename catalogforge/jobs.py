@@ -269,3 +269,56 @@ def merge_product_eans(spark: SparkSession, base: str) -> DataFrame:
     catalog, parts = _catalog_and_parts(spark, base)
     merged = ingest.merged_products(catalog, parts)
     return ingest.merge_product_eans(catalog, parts, merged)
+
+
+# --- search -------------------------------------------------------------------------
+
+def _search_inputs(spark: SparkSession, base: str):
+    return (read_table(spark, base, "search_requests"), read_table(spark, base, "cat_products"),
+            read_table(spark, base, "cat_brands"), read_table(spark, base, "cat_families"))
+
+
+def match_substring(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.operators import search
+
+    req, prod, brands, _ = _search_inputs(spark, base)
+    return search.match_substring(req, prod, brands)
+
+
+def score_similarity(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.operators import search
+
+    req, prod, brands, _ = _search_inputs(spark, base)
+    return search.score_similarity(req, prod, brands)
+
+
+def trigram_postings(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.operators import search
+
+    _, prod, brands, _ = _search_inputs(spark, base)
+    return search.ngram_postings(search.search_view(prod, brands), 3)
+
+
+def lexeme_postings(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.operators import search
+
+    return search.lexeme_postings(read_table(spark, base, "cat_products"))
+
+
+def match_fulltext(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.operators import search
+
+    req, prod, _, _ = _search_inputs(spark, base)
+    return search.match_fulltext(req, prod)
+
+
+def search_batch(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
+    from catalogforge.operators import search
+
+    return search.search_batch(*_search_inputs(spark, base), limit=limit)
+
+
+def search_ranked(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
+    from catalogforge.operators import search
+
+    return search.search_ranked(*_search_inputs(spark, base), limit=limit)
