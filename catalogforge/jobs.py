@@ -322,3 +322,132 @@ def search_ranked(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
     from catalogforge.operators import search
 
     return search.search_ranked(*_search_inputs(spark, base), limit=limit)
+
+
+# --- barcode backfill -----------------------------------------------------------------
+
+def harvest_barcodes(spark: SparkSession, base: str, mode: str = "lenient") -> DataFrame:
+    from catalogforge.plans import backfill
+
+    return backfill.harvest_barcodes(_feed(spark, base), mode)
+
+
+def prefer_barcode(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.plans import backfill
+
+    return backfill.prefer_barcode(backfill.harvest_barcodes(_feed(spark, base), "lenient"))
+
+
+def missing_barcodes(spark: SparkSession, base: str, limit: int | None = None) -> DataFrame:
+    from catalogforge.plans import backfill
+
+    return backfill.missing_barcodes(read_table(spark, base, "cat_products"), limit)
+
+
+def backfill_barcodes(spark: SparkSession, base: str, mode: str = "lenient") -> DataFrame:
+    from catalogforge.plans import backfill
+
+    out = backfill.backfill_outcomes(read_table(spark, base, "cat_products"), _feed(spark, base), mode)
+    return out.select("product_id", "source_id", "outcome", "ean")
+
+
+def backfill_summary(spark: SparkSession, base: str, limit: int | None = None) -> DataFrame:
+    from catalogforge.plans import backfill
+
+    out = backfill.backfill_outcomes(read_table(spark, base, "cat_products"), _feed(spark, base),
+                                     "lenient", limit)
+    return backfill.backfill_summary(out, limit)
+
+
+# --- crawl planning ---------------------------------------------------------------------
+
+def advance_cursors(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.plans import crawl
+
+    return crawl.advance_cursors(read_table(spark, base, "ingest_events"))
+
+
+def pending_keys(spark: SparkSession, base: str, batch_size: int = 50) -> DataFrame:
+    from catalogforge.plans import crawl
+
+    return crawl.pending_keys(read_table(spark, base, "ingest_events"), batch_size=batch_size)
+
+
+def catalog_keys(spark: SparkSession, base: str, kind: str = "brands") -> DataFrame:
+    from catalogforge.plans import crawl
+
+    return crawl.catalog_keys(read_table(spark, base, "cat_brands"), read_table(spark, base, "cat_families"),
+                              kind)
+
+
+def ingest_summary(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.plans import crawl
+
+    return crawl.ingest_summary(_feed(spark, base))
+
+
+# --- maintenance ------------------------------------------------------------------------
+
+def delete_brand_products(spark: SparkSession, base: str, names: list[str] | None = None) -> DataFrame:
+    """Delete the products of the given brands; by default the brands searched by name."""
+    from catalogforge.plans import maintenance
+
+    if names is None:
+        listed = maintenance.searched_brands(_feed(spark, base))
+    else:
+        listed = spark.createDataFrame([(n,) for n in names], "name string")
+    counts, _ = maintenance.delete_brand_products(load_catalog(spark, base), listed)
+    return counts
+
+
+def audit_integrity(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.plans import maintenance
+
+    return maintenance.audit_integrity(load_catalog(spark, base))
+
+
+def repair_catalog_text(spark: SparkSession, base: str, scan_all: bool = False) -> DataFrame:
+    from catalogforge.plans import maintenance
+
+    return maintenance.repair_catalog_text(read_table(spark, base, "cat_products"), scan_all)
+
+
+def resolve_brands(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.plans import maintenance
+
+    names = maintenance.searched_brands(_feed(spark, base))
+    return maintenance.resolve_brands(names, read_table(spark, base, "cat_brands"))
+
+
+def refresh_brand(spark: SparkSession, base: str, brand: str = "Ferrolux") -> DataFrame:
+    from catalogforge.plans import maintenance
+
+    result, _ = maintenance.refresh_brand(load_catalog(spark, base), _feed(spark, base), brand)
+    return result
+
+
+def refresh_all_brands(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.plans import maintenance
+
+    return maintenance.refresh_all_brands(load_catalog(spark, base), _feed(spark, base))
+
+
+# --- legacy catalog ---------------------------------------------------------------------
+
+def read_master_data(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.sources import legacy
+
+    return legacy.read_master_data(read_table(spark, base, "legacy_documents"))
+
+
+def read_product_pages(spark: SparkSession, base: str, max_pages: int = 100) -> DataFrame:
+    from catalogforge.sources import legacy
+
+    return legacy.read_product_pages(read_table(spark, base, "legacy_documents"), max_pages)
+
+
+def ingest_legacy(spark: SparkSession, base: str, max_pages: int = 100) -> DataFrame:
+    from catalogforge.sources import legacy
+
+    products, _, _ = legacy.ingest_legacy(read_table(spark, base, "legacy_documents"), max_pages)
+    return products
