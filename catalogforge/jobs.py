@@ -451,3 +451,37 @@ def ingest_legacy(spark: SparkSession, base: str, max_pages: int = 100) -> DataF
 
     products, _, _ = legacy.ingest_legacy(read_table(spark, base, "legacy_documents"), max_pages)
     return products
+
+
+# --- streams ------------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    import uuid
+
+    from catalogforge.session import scratch_path
+
+    root = scratch_path(spark, f"{name}-{uuid.uuid4().hex[:12]}")
+    return f"{root}/out", f"{root}/checkpoint"
+
+
+def progress_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the progress stream over the event log until caught up; return its table."""
+    from catalogforge.streaming import progress
+
+    out, ckpt = _stream_dirs(spark, "progress")
+    schema = read_table(spark, base, "ingest_events").schema
+    q = progress.start_progress_stream(spark, base, out, ckpt, schema, file_glob="ingest_events.parquet")
+    q.awaitTermination()
+    return progress.latest_progress(spark, out)
+
+
+def ingest_feed_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the ingest stream over the landed responses until caught up; return the products."""
+    from catalogforge.streaming import ingest as stream_ingest
+
+    out, ckpt = _stream_dirs(spark, "ingest")
+    schema = _feed(spark, base).schema
+    q = stream_ingest.start_ingest_stream(spark, base, out, ckpt, schema, load_catalog(spark, base),
+                                          file_glob="feed_responses.parquet")
+    q.awaitTermination()
+    return stream_ingest.latest_products(spark, out)

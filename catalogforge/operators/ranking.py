@@ -28,18 +28,18 @@ def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") ->
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:
     """Every row with its 1-based position in ``order``, which must be a total order."""
     sorted_df = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-                 .withColumn("_part", F.spark_partition_id())
-                 .withColumn("_mono", F.monotonically_increasing_id()))
+                 .withColumn("_gr_part", F.spark_partition_id())
+                 .withColumn("_gr_mono", F.monotonically_increasing_id()))
     # Materialise once so that the counts and the numbered rows see the same split.
     sorted_df = cut_lineage(sorted_df)
-    counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = sorted_df.groupBy("_gr_part").agg(F.count(F.lit(1)).alias("_gr_n"), F.min("_gr_mono").alias("_gr_first"))
+    before = Window.orderBy("_gr_part").rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: tiny, so the window and the broadcast are bounded.
-    offsets = counts.select("_part", "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    ranked = sorted_df.join(F.broadcast(offsets), "_part")
-    rank = (F.col("_offset") + (F.col("_mono") - F.col("_first")) + 1)
-    return ranked.withColumn(rank_col, rank).drop("_part", "_mono", "_first", "_offset")
+    offsets = counts.select("_gr_part", "_gr_first",
+                            F.coalesce(F.sum("_gr_n").over(before), F.lit(0)).alias("_gr_offset"))
+    ranked = sorted_df.join(F.broadcast(offsets), "_gr_part")
+    rank = (F.col("_gr_offset") + (F.col("_gr_mono") - F.col("_gr_first")) + 1)
+    return ranked.withColumn(rank_col, rank).drop("_gr_part", "_gr_mono", "_gr_first", "_gr_offset")
 
 
 def rank_within(df: DataFrame, keys: list[str], order: list[Column], limit: int | None = None,
