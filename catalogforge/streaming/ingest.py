@@ -94,13 +94,17 @@ def run_batch(batch: DataFrame, batch_id: int, root: str, catalog: Catalog | Non
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, root: str, checkpoint: str, schema,
                         catalog: Catalog | None = None, file_glob: str = "*.parquet",
-                        trigger: str | None = None, max_files_per_trigger: int | None = None):
+                        trigger: str | None = None, max_files_per_trigger: int | None = None,
+                        recursive: bool = False):
     """Start merging responses landing in ``landing_dir`` into snapshots under ``root``.
 
     ``trigger`` None runs until caught up (availableNow); an interval such as
-    '1 minute' runs periodically.
+    '1 minute' runs periodically. With ``recursive`` files in sub-folders of the
+    landing folder are read too.
     """
     reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    if recursive:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(landing_dir)
