@@ -150,3 +150,46 @@ def mine_gtins(variants: Column, texts: list[Column]) -> Column:
     candidates = F.array_distinct(F.concat(from_variants, *from_text))
     valid = F.filter(candidates, lambda x: is_valid_gtin(x))
     return rank_codes(valid, (13, 8, 12, 14))
+
+
+# --- the same rules in plain SQL (DuckDB), over the stored tables --------------------
+# Used by the tests to state what the barcode jobs return, independently of Spark.
+
+_SQL_WEIGHTED_SUM = ("list_sum(list_transform(range(1, length({c})), "
+                     "lambda i: TRY_CAST(substr({c}, i, 1) AS INTEGER) "
+                     "* CASE WHEN (length({c}) - i) % 2 = 1 THEN 3 ELSE 1 END))")
+_SQL_VALID = ("COALESCE(regexp_full_match({c}, '[0-9]{{8}}|[0-9]{{12,14}}') AND "
+              "TRY_CAST(substr({c}, length({c}), 1) AS INTEGER) = (10 - " + _SQL_WEIGHTED_SUM + " % 10) % 10, "
+              "false)")
+
+VALIDATE_GTINS_SQL = f"""
+SELECT product_id, ean, CAST(length(ean) AS INTEGER) AS length, {_SQL_VALID.format(c="ean")} AS is_valid
+FROM cat_products WHERE ean IS NOT NULL
+"""
+
+NORMALIZE_BARCODES_LENIENT_SQL = """
+WITH d AS (SELECT product_id, ean, regexp_replace(ean, '[^0-9]', '', 'g') AS digits
+           FROM cat_products WHERE ean IS NOT NULL)
+SELECT product_id, ean, CASE WHEN length(digits) IN (8, 12, 13, 14) THEN digits END AS clean FROM d
+"""
+
+NORMALIZE_BARCODES_STRICT_SQL = r"""
+WITH t AS (SELECT product_id, ean,
+                  regexp_replace(ean, '^[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS trimmed
+           FROM cat_products WHERE ean IS NOT NULL),
+d AS (SELECT product_id, ean,
+             CASE WHEN regexp_full_match(trimmed, '[0-9][0-9 -]{6,20}')
+                  THEN regexp_replace(trimmed, '[^0-9]', '', 'g') END AS digits FROM t)
+SELECT product_id, ean, CASE WHEN length(digits) IN (8, 12, 13, 14) THEN digits END AS clean FROM d
+"""
+
+CANONICAL_EANS_SQL = f"""
+WITH d AS (SELECT ean_row_id, ean, regexp_replace(ean, '[^0-9]', '', 'g') AS digits FROM cat_eans),
+b AS (SELECT *, digits || '0' AS padded FROM d)
+SELECT ean_row_id, ean,
+       CASE WHEN length(digits) IN (8, 13) AND {_SQL_VALID.format(c="digits")} THEN digits
+            WHEN length(digits) = 12
+            THEN digits || CAST((10 - {_SQL_WEIGHTED_SUM.format(c="padded")} % 10) % 10 AS VARCHAR)
+       END AS canonical
+FROM b
+"""

@@ -204,3 +204,27 @@ def damage_reason(name: Column | str, description: Column | str) -> Column:
     moj = F.coalesce(moj, F.lit(False))
     return F.nullif(F.concat_ws(",", F.when(esc, F.lit("escape")), F.when(moj, F.lit("mojibake"))),
                     F.lit(""))
+
+
+# --- selections in plain SQL (DuckDB), for the tests -------------------------------------
+
+DAMAGED_TEXT_SQL = r"""
+WITH f AS (SELECT product_id,
+                  COALESCE(regexp_matches(name, '\\u[0-9a-fA-F]{4}'), false)
+                  OR COALESCE(regexp_matches(description, '\\u[0-9a-fA-F]{4}'), false) AS esc,
+                  COALESCE(regexp_matches(name, '[Ãã]'), false)
+                  OR COALESCE(regexp_matches(description, '[Ãã]'), false) AS moj
+           FROM cat_products)
+SELECT product_id, concat_ws(',', CASE WHEN esc THEN 'escape' END, CASE WHEN moj THEN 'mojibake' END) AS reason
+FROM f WHERE esc OR moj
+"""
+
+_SQL_WS = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
+           r"\x{205f}\x{3000}]")
+
+NORMALIZE_UNICODE_SQL = f"""
+SELECT product_id, name,
+       CASE WHEN name <> '' THEN regexp_replace(regexp_replace(nfc_normalize(name),
+            '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), '{_SQL_WS}+', ' ', 'g') END AS clean
+FROM cat_products
+"""

@@ -45,13 +45,16 @@ PRODUCT_VIEW_COLUMNS = ("product_id", "source_id", "name", "brand", "family", "p
 def category_paths(catalog: Catalog) -> DataFrame:
     """Per linked product, its distinct category names joined by ' > '.
 
-    Names are ordered by the lowest level at which each appears, then by name.
+    Names are ordered by the lowest level at which each appears (unknown levels
+    last), then by name.
     """
     cats = catalog.categories.select("category_id", "name", "level")
     per_name = (catalog.links.select("product_id", "category_id").join(cats, "category_id")
                 .groupBy("product_id", "name").agg(F.min("level").alias("level")))
+    # A name whose level is unknown sorts after every known level.
+    key = F.struct(F.col("level").isNull().alias("_unknown"), "level", "name")
     return per_name.groupBy("product_id").agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("level", "name"))),
+        F.array_join(F.transform(F.array_sort(F.collect_list(key)),
                                  lambda s: s["name"]), " > ").alias("category_path"))
 
 
@@ -179,3 +182,58 @@ def export_json(df: DataFrame, path: str) -> str:
     df.write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \
         .json(path)
     return path
+
+
+# --- the same views in plain SQL (DuckDB), for the tests ------------------------------
+
+PRODUCT_VIEW_SQL = """
+SELECT p.product_id, p.source_id, p.name, b.name AS brand, f.name AS family, pf.name AS parent_family,
+       COALESCE(pf.name, f.name) AS family_shown, f.name AS subfamily_shown
+FROM cat_products p LEFT JOIN cat_brands b ON p.brand_id = b.brand_id
+LEFT JOIN cat_families f ON p.family_id = f.family_id
+LEFT JOIN cat_families pf ON f.parent_id = pf.family_id
+"""
+
+PRODUCTS_COMPLETE_SQL = """
+WITH named AS (SELECT l.product_id, c.name, min(c.level) AS level
+               FROM cat_product_categories l JOIN cat_categories c ON l.category_id = c.category_id
+               GROUP BY l.product_id, c.name),
+paths AS (SELECT product_id, string_agg(name, ' > ' ORDER BY level, name) AS category_path
+          FROM named GROUP BY product_id)
+SELECT p.product_id, p.name, b.name AS brand, f.name AS family, pf.name AS parent_family, paths.category_path
+FROM cat_products p LEFT JOIN cat_brands b ON p.brand_id = b.brand_id
+LEFT JOIN cat_families f ON p.family_id = f.family_id
+LEFT JOIN cat_families pf ON f.parent_id = pf.family_id
+LEFT JOIN paths ON paths.product_id = p.product_id
+"""
+
+_SQL_WS = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
+           r"\x{205f}\x{3000}]")
+
+
+def _sql_strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g')"
+
+ADD_LINKS_SQL = f"""
+WITH p AS (SELECT p.product_id, COALESCE(NULLIF(p.source_id, 0), p.product_id) AS public_id,
+                  CASE WHEN p.name <> '' THEN {_sql_strip("p.name")} END AS first,
+                  CASE WHEN COALESCE(NULLIF(p.supplier_name, ''), b.name) <> ''
+                       THEN {_sql_strip("COALESCE(NULLIF(p.supplier_name, ''), b.name)")} END AS second
+           FROM cat_products p LEFT JOIN cat_brands b ON p.brand_id = b.brand_id)
+SELECT product_id, public_id, '{DEFAULT_PAGE_BASE}' || CAST(public_id AS VARCHAR) AS page_url,
+       CASE WHEN first IS NOT NULL OR second IS NOT NULL
+            THEN '{DEFAULT_SEARCH_BASE}' || replace(concat_ws(' ', first, second), ' ', '+') END AS search_url
+FROM p
+"""
+
+LOOKUP_PRODUCTS_SQL = f"""
+WITH t AS (SELECT DISTINCT {_sql_strip("term")} AS term FROM feed_responses WHERE strategy = 'ean'),
+k AS (SELECT term, CASE WHEN regexp_full_match(term, '[0-9]+') THEN TRY_CAST(term AS BIGINT) ELSE -1 END AS id
+      FROM t),
+s AS (SELECT source_id, min(product_id) AS product_id FROM cat_products WHERE source_id IS NOT NULL
+      GROUP BY source_id)
+SELECT k.term, COALESCE(s.product_id, i.product_id) AS product_id,
+       CASE WHEN s.product_id IS NOT NULL THEN 'source' WHEN i.product_id IS NOT NULL THEN 'internal'
+            ELSE 'none' END AS via
+FROM k LEFT JOIN s ON s.source_id = k.id LEFT JOIN cat_products i ON i.product_id = k.id
+"""

@@ -149,3 +149,10 @@ def run_backfill(catalog: Catalog, responses: DataFrame, out_dir: str | None, mo
             raise ValueError("out_dir is required unless dry_run")
         save_catalog(catalog.replace(products=apply_barcodes(catalog.products, outcomes)), out_dir)
     return {"summary": summary, "details": details, "written": not dry_run}
+
+
+# The candidate list in plain SQL (DuckDB), for the tests.
+MISSING_BARCODES_SQL = """
+SELECT product_id, source_id, row_number() OVER (ORDER BY product_id) AS rank
+FROM cat_products WHERE ean IS NULL AND source_id IS NOT NULL
+"""

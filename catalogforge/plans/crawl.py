@@ -132,3 +132,21 @@ def append_run_audit(responses: DataFrame, out_dir: str) -> str:
 
 def run_started() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+# --- the same plans in plain SQL (DuckDB), for the tests --------------------------------
+
+ADVANCE_CURSORS_SQL = """
+WITH m AS (SELECT lower(strategy) AS strategy, item_key, ts,
+                  row_number() OVER (PARTITION BY lower(strategy) ORDER BY ts DESC, event_id DESC) AS r
+           FROM ingest_events WHERE status IN ('batch_done', 'batch_error'))
+SELECT strategy, item_key AS cursor_key, ts AS updated_at FROM m WHERE r = 1
+"""
+
+_SQL_WS = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
+           r"\x{205f}\x{3000}]")
+
+CATALOG_KEYS_SQL = f"""
+WITH t AS (SELECT DISTINCT regexp_replace(name, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS term FROM cat_brands)
+SELECT 'brands' AS strategy, row_number() OVER (ORDER BY term) - 1 AS ordinal, term FROM t WHERE term <> ''
+"""

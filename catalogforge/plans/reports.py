@@ -156,3 +156,107 @@ def ingest_progress(catalog: Catalog, events: DataFrame) -> DataFrame:
 def count_missing_barcodes(products: DataFrame) -> DataFrame:
     return products.agg(F.count_if(F.col("ean").isNull()).cast("bigint").alias("missing"),
                         F.count(F.lit(1)).alias("total"))
+
+
+# --- the same reports in plain SQL (DuckDB), over the stored tables -------------------
+# Each states what the report above returns with its default parameters; the tests
+# compare the Spark result with it.
+
+TABLE_COUNTS_SQL = """
+SELECT 'products' AS tbl, count(*) AS rows FROM cat_products
+UNION ALL SELECT 'brands', count(*) FROM cat_brands
+UNION ALL SELECT 'families', count(*) FROM cat_families
+"""
+
+TOP_SUPPLIERS_SQL = """
+WITH c AS (SELECT supplier_name, count(*) AS products FROM cat_products
+           WHERE supplier_name IS NOT NULL GROUP BY supplier_name),
+r AS (SELECT CAST(row_number() OVER (ORDER BY products DESC, supplier_name) AS INTEGER) AS rank, * FROM c)
+SELECT rank, supplier_name, products FROM r WHERE rank <= 10
+"""
+
+TOP_BRANDS_SQL = """
+WITH c AS (SELECT b.brand_id, b.name, count(*) AS products
+           FROM cat_products p JOIN cat_brands b ON p.brand_id = b.brand_id GROUP BY b.brand_id, b.name),
+r AS (SELECT CAST(row_number() OVER (ORDER BY products DESC, name, brand_id) AS INTEGER) AS rank, * FROM c)
+SELECT rank, brand_id, name, products FROM r WHERE rank <= 10
+"""
+
+RELEVANCE_BANDS_SQL = """
+WITH c AS (SELECT CASE WHEN relevance >= 90 THEN 'Alta (90-100)' WHEN relevance >= 70 THEN 'Media (70-89)'
+                       WHEN relevance >= 50 THEN 'Baja (50-69)' ELSE 'Sin clasificar' END AS band,
+                  count(*) AS products
+           FROM cat_products GROUP BY band)
+SELECT band, products, CAST(row_number() OVER (ORDER BY products DESC, band) AS INTEGER) AS rank FROM c
+"""
+
+ROOT_CATEGORIES_SQL = """
+WITH n AS (SELECT category_id, count(*) AS products FROM cat_product_categories GROUP BY category_id),
+c AS (SELECT c.aecoc_id, c.name, COALESCE(n.products, 0) AS products
+      FROM cat_categories c LEFT JOIN n ON c.category_id = n.category_id WHERE c.parent_id IS NULL),
+r AS (SELECT CAST(row_number() OVER (ORDER BY products DESC, name, aecoc_id) AS INTEGER) AS rank, * FROM c)
+SELECT rank, aecoc_id, name, products FROM r WHERE rank <= 50
+"""
+
+CHILD_CATEGORIES_SQL = """
+WITH n AS (SELECT category_id, count(*) AS products FROM cat_product_categories GROUP BY category_id),
+c AS (SELECT p.aecoc_id AS parent_code, ch.aecoc_id, ch.name, COALESCE(n.products, 0) AS products
+      FROM cat_categories ch JOIN cat_categories p ON ch.parent_id = p.category_id
+      LEFT JOIN n ON ch.category_id = n.category_id),
+r AS (SELECT CAST(row_number() OVER (PARTITION BY parent_code ORDER BY products DESC, name, aecoc_id)
+                  AS INTEGER) AS rank, * FROM c)
+SELECT parent_code, rank, aecoc_id, name, products FROM r WHERE rank <= 50
+"""
+
+RECENT_PRODUCTS_SQL = """
+WITH r AS (SELECT CAST(row_number() OVER (ORDER BY product_id DESC) AS INTEGER) AS rank, * FROM cat_products)
+SELECT r.rank, r.product_id, r.name, b.name AS brand, pf.name AS family, f.name AS subfamily
+FROM r LEFT JOIN cat_brands b ON r.brand_id = b.brand_id
+LEFT JOIN cat_families f ON r.family_id = f.family_id
+LEFT JOIN cat_families pf ON f.parent_id = pf.family_id
+WHERE r.rank <= 20
+"""
+
+BRAND_LIST_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY name) AS INTEGER) AS rank, name, count(*) OVER () AS total
+FROM cat_brands
+"""
+
+LATEST_EVENTS_SQL = """
+WITH r AS (SELECT CAST(row_number() OVER (ORDER BY ts DESC, event_id DESC) AS INTEGER) AS rank, *
+           FROM ingest_events)
+SELECT rank, event_id, ts, strategy, item_key, status, note, items FROM r WHERE rank <= 50
+"""
+
+INGEST_PROGRESS_SQL = """
+WITH last AS (SELECT ts, strategy, item_key, status FROM ingest_events ORDER BY ts DESC, event_id DESC LIMIT 1)
+SELECT (SELECT count(*) FROM cat_products) AS products, (SELECT count(*) FROM cat_brands) AS brands,
+       (SELECT count(*) FROM cat_families) AS families,
+       last.ts AS last_ts, last.strategy AS last_strategy, last.item_key AS last_key, last.status AS last_status
+FROM (SELECT 1) AS one LEFT JOIN last ON true
+"""
+
+COUNT_MISSING_BARCODES_SQL = """
+SELECT count(*) FILTER (WHERE ean IS NULL) AS missing, count(*) AS total FROM cat_products
+"""
+
+# White space as the jobs strip it: Unicode white space plus the ASCII separators
+# U+001C-U+001F, written as an RE2 class.
+SQL_WS = (r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}"
+          r"\x{205f}\x{3000}]")
+
+# Brand-search names: NFC, stripped, inner white space runs collapsed to one space.
+SEARCHED_BRANDS_SQL = (
+    "SELECT DISTINCT regexp_replace(regexp_replace(nfc_normalize(term), "
+    f"'^{SQL_WS}+|{SQL_WS}+$', '', 'g'), '{SQL_WS}+', ' ', 'g') AS name "
+    "FROM feed_responses WHERE strategy = 'brand'")
+
+BRAND_COVERAGE_SQL = f"""
+WITH names AS ({SEARCHED_BRANDS_SQL}),
+per AS (SELECT brand_id, count(*) AS products, count(ean) AS with_ean FROM cat_products GROUP BY brand_id)
+SELECT n.name, bool_or(b.brand_id IS NOT NULL) AS "exists",
+       CAST(COALESCE(sum(per.products), 0) AS BIGINT) AS products,
+       CAST(COALESCE(sum(per.with_ean), 0) AS BIGINT) AS with_ean
+FROM names n LEFT JOIN cat_brands b ON b.name = n.name LEFT JOIN per ON per.brand_id = b.brand_id
+GROUP BY n.name
+"""

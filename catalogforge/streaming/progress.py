@@ -58,3 +58,18 @@ def latest_progress(spark: SparkSession, out_dir: str) -> DataFrame:
     if latest is None:
         raise FileNotFoundError(f"no committed progress under {out_dir}")
     return spark.read.parquet(latest[1])
+
+
+# What the stream's table holds once caught up, in plain SQL (DuckDB), for the tests.
+PROGRESS_TOTALS_SQL = """
+WITH e AS (SELECT *, lower(strategy) AS s,
+                  row_number() OVER (PARTITION BY lower(strategy) ORDER BY ts DESC, event_id DESC) AS r
+           FROM ingest_events)
+SELECT s AS strategy,
+       count(*) FILTER (WHERE status = 'batch_done') AS done,
+       count(*) FILTER (WHERE status = 'batch_error') AS batch_errors,
+       count(*) FILTER (WHERE status = 'http_error') AS http_errors,
+       CAST(sum(COALESCE(items, 0)) AS BIGINT) AS items,
+       max(item_key) FILTER (WHERE r = 1) AS last_key, max(ts) FILTER (WHERE r = 1) AS last_ts
+FROM e GROUP BY s
+"""
