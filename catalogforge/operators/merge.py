@@ -39,9 +39,11 @@ def record_order(*extra: Column) -> Column:
                     F.col("record_pos").alias("pos"), *extra)
 
 
-def stored_order(*extra: Column) -> Column:
-    """Order of a stored row: before every fed row."""
-    return F.struct(F.lit(STORED).alias("origin"), F.lit(0).cast("bigint").alias("seq"),
+def stored_order(*extra: Column, seq: Column | None = None) -> Column:
+    """Order of a stored row: before every fed row; among stored rows by ``seq``
+    (the row's id, so that stored rows sharing a key merge in insertion order)."""
+    seq = F.lit(0) if seq is None else seq
+    return F.struct(F.lit(STORED).alias("origin"), seq.cast("bigint").alias("seq"),
                     F.lit(0).alias("pos"), *extra)
 
 
@@ -119,7 +121,7 @@ def merge_products(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
             F.struct(F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("int").alias("pos"))
             .alias("_own"),
             F.lit(None).cast("struct<seq:bigint,pos:int>").alias("_first"),
-            stored_order().alias("_ord"))
+            stored_order(seq=F.col("product_id")).alias("_ord"))
         rows = stored_rows.unionByName(rows)
     # The key: source id, else the stored product id, else the record's position.
     key = F.struct(F.col("source_id").alias("s"),
@@ -153,7 +155,7 @@ def merge_brands(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
         record_order().alias("_ord"))
     if stored is not None:
         rows = stored.select("name", "logo_url", "source_id", "brand_id", "created_at",
-                             stored_order().alias("_ord")).unionByName(rows)
+                             stored_order(seq=F.col("brand_id")).alias("_ord")).unionByName(rows)
     return rows.groupBy("name").agg(
         latest_non_null("logo_url").alias("logo_url"),
         F.max("source_id").alias("source_id"),
@@ -182,7 +184,7 @@ def merge_families(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
     if stored is not None:
         parents = stored.select(F.col("family_id").alias("parent_id"), F.col("name").alias("parent_name"))
         st = stored.join(parents, "parent_id", "left").select(
-            "name", "parent_name", stored_order(F.lit(0).alias("step")).alias("_ord"),
+            "name", "parent_name", stored_order(F.lit(0).alias("step"), seq=F.col("family_id")).alias("_ord"),
             "family_id", "created_at")
         rows = st.unionByName(rows)
     return rows.groupBy("name").agg(
@@ -205,7 +207,8 @@ def merge_categories(stored: DataFrame | None, steps: DataFrame) -> DataFrame:
                                 F.col("aecoc_id").alias("parent_code"))
         st = stored.join(parents, "parent_id", "left").select(
             F.col("aecoc_id").alias("aecoc_code"), "name", "level", "parent_code",
-            stored_order(F.lit(0).alias("step")).alias("_ord"), "category_id", "created_at")
+            stored_order(F.lit(0).alias("step"), seq=F.col("category_id")).alias("_ord"), "category_id",
+            "created_at")
         rows = st.unionByName(rows)
     return rows.groupBy("aecoc_code").agg(
         latest("name").alias("name"), latest("level").alias("level"),
@@ -277,7 +280,7 @@ def merge_product_eans(stored_eans: DataFrame | None, products: DataFrame | None
     if stored_eans is not None:
         st = stored_by_source(stored_eans, products).select(
             "source_id", "ean", "packaging_type", "quantity",
-            stored_order(F.lit(0).alias("step")).alias("_ord"),
+            stored_order(F.lit(0).alias("step"), seq=F.col("ean_row_id")).alias("_ord"),
             F.coalesce("is_primary", F.lit(False)).alias("is_primary"))
         rows = st.unionByName(fed)
     return rows.groupBy("source_id", "ean").agg(
