@@ -86,10 +86,11 @@ def read_product_pages(docs: DataFrame, max_pages: int = 100) -> DataFrame:
     kept = with_items.crossJoin(first_empty).where(F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop")))
     rows = kept.select("page_no", F.posexplode("items").alias("pos", "e"))
     e = F.col("e")
-    name = F.coalesce(F.nullif(_first(e["nombre"]), F.lit("")),
-                      F.nullif(_first(e["descripcion_corta"]), F.lit("")), F.lit("(sin nombre)"))
+    # A blank name falls back to the short description, then to a placeholder.
+    name = F.coalesce(blank_to_null(_first(e["nombre"])), blank_to_null(_first(e["descripcion_corta"])),
+                      F.lit("(sin nombre)"))
     flat = rows.select(
-        "page_no", "pos", blank_to_null(_first(e["id"])).alias("id"), strip_ws(name).alias("name"),
+        "page_no", "pos", blank_to_null(_first(e["id"])).alias("id"), name.alias("name"),
         blank_to_null(_first(e["marca_id"])).alias("brand_id"),
         blank_to_null(_first(e["familia_id"])).alias("family_id"),
         blank_to_null(_first(e["subfamilia_id"])).alias("subfamily_id"),

@@ -479,3 +479,156 @@ def merge_product_eans(rows, cat):
             kind, qty = packaging(tags)
             upsert((sid, tags["ean"]), kind, qty, tags["ean"] == products.get(sid))
     return [(s, e, v["kind"], v["qty"], v["primary"]) for (s, e), v in out.items()]
+
+
+# --- barcode harvest and backfill ------------------------------------------------------------
+
+def normalize_lenient(x):
+    d = re.sub(r"[^0-9]", "", x)
+    return d if len(d) in (8, 12, 13, 14) else None
+
+
+def normalize_strict(x):
+    t = x.strip()
+    if not re.fullmatch(r"[0-9][0-9 -]{6,20}", t):
+        return None
+    return normalize_lenient(t)
+
+
+def _distinct(values):
+    out = []
+    for v in values:
+        if v is not None and v not in out:
+            out.append(v)
+    return out
+
+
+def harvest_codes(root, mode="lenient"):
+    norm = normalize_lenient if mode == "lenient" else normalize_strict
+    variant = [e.text for refs in root.iter("referencias") for ref in refs.findall("referencia")
+               for e in ref.findall("ean") if e.text]
+    codes = _distinct(norm(t) for t in variant)
+    if not codes:
+        codes = _distinct(norm(e.text) for e in root.iter("ean") if e.text)
+    return codes
+
+
+def harvest_barcodes(rows, mode="lenient"):
+    out = []
+    for r in unique_responses(rows):
+        why, root = reason_of(r)
+        if not why:
+            out.append((r["response_seq"], r["term"], harvest_codes(root, mode)))
+    return out
+
+
+def best_code(codes):
+    for n in (13, 14, 12, 8):
+        for c in codes:
+            if len(c) == n:
+                return c
+    return codes[0] if codes else None
+
+
+def prefer_barcode(rows):
+    return [(s, best_code(codes)) for s, _, codes in harvest_barcodes(rows)]
+
+
+def backfill_barcodes(rows, cat):
+    lookups = {}
+    for r in unique_responses(rows):
+        if r["strategy"] == "ean":
+            key = strip(r["term"])
+            if key not in lookups or lookups[key]["response_seq"] < r["response_seq"]:
+                lookups[key] = r
+    out = []
+    for p in cat["cat_products"]:
+        if p["ean"] is not None or p["source_id"] is None:
+            continue
+        r = lookups.get(str(p["source_id"]))
+        if r is None:
+            out.append((p["product_id"], p["source_id"], "no-content", None))
+            continue
+        why, root = reason_of(r)
+        if why:
+            out.append((p["product_id"], p["source_id"], "no-content", None))
+            continue
+        best = best_code(harvest_codes(root))
+        out.append((p["product_id"], p["source_id"], "updated" if best else "no-ean", best))
+    return out
+
+
+def ingest_summary(rows):
+    groups = {}
+    for r in unique_responses(rows):
+        g = groups.setdefault((r["run_id"], r["strategy"], r["term"]), [0, 0, 0, [], ])
+        g[0] += 1
+        why, root = reason_of(r)
+        if why:
+            g[1] += 1
+        else:
+            g[2] += sum(1 for res in root.findall("resultados") for f in res.findall("ficha")
+                        if blank_to_none(_first_text(f, "nombre")) is not None)
+        g[3].append(r["fetched_at"])
+    return [(*k, g[0], g[1], g[2], min(g[3]), max(g[3])) for k, g in groups.items()]
+
+
+# --- legacy catalog documents ------------------------------------------------------------------
+
+MASTER_LISTS = (("brand", "marcas", "marca"), ("family", "familias", "familia"),
+                ("subfamily", "subfamilias", "subfamilia"))
+
+
+def _parse(body):
+    try:
+        return ET.fromstring(body)
+    except ET.ParseError:
+        return None
+
+
+def read_master_data(docs):
+    out = {}
+    for d in sorted((d for d in docs if d["kind"] == "master"), key=lambda d: d["doc_id"]):
+        root = _parse(d["body"])
+        if root is None:
+            continue
+        for kind, container, item in MASTER_LISTS:
+            for c in root.findall(container):
+                for e in c.findall(item):
+                    ident = blank_to_none(_first_text(e, "id"))
+                    if ident is None:
+                        continue
+                    parent = strip(_first_text(e, "familia_id")) if kind == "subfamily" else None
+                    out[(kind, ident)] = (strip(_first_text(e, "nombre")), parent)
+    return [(k, i, n, p) for (k, i), (n, p) in out.items()]
+
+
+def read_product_pages(docs, max_pages=100):
+    pages = sorted((d for d in docs if d["kind"] == "page" and d["page_no"] is not None
+                    and 1 <= d["page_no"] <= max_pages), key=lambda d: d["page_no"])
+    items_of = []
+    for d in pages:
+        root = _parse(d["body"])
+        items = [] if root is None else [p for c in root.findall("productos") for p in c.findall("producto")]
+        items_of.append((d["page_no"], items))
+    stop = min((n for n, items in items_of if not items), default=None)
+    out = {}
+    for n, items in items_of:
+        if stop is not None and n >= stop:
+            continue
+        for p in items:
+            ident = blank_to_none(_first_text(p, "id"))
+            if ident is None:
+                continue
+            name = (blank_to_none(_first_text(p, "nombre")) or blank_to_none(_first_text(p, "descripcion_corta"))
+                    or "(sin nombre)")
+            out[ident] = (name, blank_to_none(_first_text(p, "marca_id")),
+                          blank_to_none(_first_text(p, "familia_id")),
+                          blank_to_none(_first_text(p, "subfamilia_id")), strip(_first_text(p, "descripcion")))
+    return [(i, *v) for i, v in out.items()]
+
+
+def ingest_legacy(docs, max_pages=100):
+    master = {(k, i): n for k, i, n, _ in read_master_data(docs)}
+    return [(i, name, master.get(("brand", b)), master.get(("family", f)), master.get(("subfamily", s)), desc)
+            for i, name, b, f, s, desc in read_product_pages(docs, max_pages)]
