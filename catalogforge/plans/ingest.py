@@ -74,14 +74,13 @@ def assign_ids(merged: DataFrame, stored_ids: DataFrame | None, id_col: str,
     old = merged.where(F.col(id_col).isNotNull())
     new = merged.where(F.col(id_col).isNull()).withColumn("_first_key", first)
     ranked = global_rank(new, [F.col("_first_key")], "_rank")
+    # The highest stored id is one number, read back to the driver.
+    top = 0
     if stored_ids is not None:
-        top = stored_ids.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("_top"))
-    else:
-        top = merged.sparkSession.range(1).select(F.lit(0).cast("bigint").alias("_top"))
-    # ``top`` is a single row.
-    numbered = ranked.crossJoin(top).withColumn(id_col, F.col("_top") + F.col("_rank")) \
+        top = stored_ids.agg(F.max(id_col)).first()[0] or 0
+    numbered = ranked.withColumn(id_col, (F.lit(top) + F.col("_rank")).cast("bigint")) \
         .withColumn("created_at", F.lit(run_ts).cast("timestamp")) \
-        .drop("_rank", "_top", "_first_key")
+        .drop("_rank", "_first_key")
     return old.unionByName(numbered)
 
 

@@ -128,9 +128,9 @@ def recent_products(catalog: Catalog, limit: int = 20) -> DataFrame:
 
 def brand_list(brands: DataFrame) -> DataFrame:
     """Every brand name in binary (code point) order with the total number of brands."""
-    total = brands.agg(F.count(F.lit(1)).alias("total"))
+    total = brands.count()
     ranked = global_rank(brands.select("name", "brand_id"), [F.asc("name"), F.asc("brand_id")])
-    return ranked.crossJoin(total).select(F.col("rank").cast("int").alias("rank"), "name", "total")
+    return ranked.select(F.col("rank").cast("int").alias("rank"), "name", F.lit(total).cast("bigint").alias("total"))
 
 
 def latest_events(events: DataFrame, limit: int = 50) -> DataFrame:
@@ -141,14 +141,12 @@ def latest_events(events: DataFrame, limit: int = 50) -> DataFrame:
 
 def ingest_progress(catalog: Catalog, events: DataFrame) -> DataFrame:
     """Catalog size with the latest crawl event (greatest ts, then event id)."""
-    counts = table_counts(catalog).groupBy().pivot("tbl", ["products", "brands", "families"]).agg(F.first("rows"))
+    # The three sizes are single numbers read back to the driver.
+    sizes = {r["tbl"]: r["rows"] for r in table_counts(catalog).collect()}
     order = F.struct("ts", "event_id")
     last = events.agg(F.max_by(F.struct("ts", "strategy", "item_key", "status"), order).alias("e"))
-    # Both sides hold exactly one row.
-    return counts.crossJoin(last).select(
-        F.coalesce("products", F.lit(0)).cast("bigint").alias("products"),
-        F.coalesce("brands", F.lit(0)).cast("bigint").alias("brands"),
-        F.coalesce("families", F.lit(0)).cast("bigint").alias("families"),
+    return last.select(
+        *[F.lit(sizes.get(t, 0)).cast("bigint").alias(t) for t in ("products", "brands", "families")],
         F.col("e.ts").alias("last_ts"), F.col("e.strategy").alias("last_strategy"),
         F.col("e.item_key").alias("last_key"), F.col("e.status").alias("last_status"))
 

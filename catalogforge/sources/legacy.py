@@ -81,9 +81,9 @@ def read_product_pages(docs: DataFrame, max_pages: int = 100) -> DataFrame:
     empty = F.array().cast(_items(PRODUCT_FIELDS))
     items = F.flatten(F.transform(F.col("x")["productos"], lambda c: F.coalesce(c["producto"], empty)))
     with_items = pages.select("page_no", F.coalesce(items, empty).alias("items"))
-    # One row per page: the number of the first page holding no product.
-    first_empty = with_items.where(F.size("items") == 0).agg(F.min("page_no").alias("_stop"))
-    kept = with_items.crossJoin(first_empty).where(F.col("_stop").isNull() | (F.col("page_no") < F.col("_stop")))
+    # The number of the first page holding no product: one value, read back to the driver.
+    stop = with_items.where(F.size("items") == 0).agg(F.min("page_no")).first()[0]
+    kept = with_items if stop is None else with_items.where(F.col("page_no") < F.lit(stop))
     rows = kept.select("page_no", F.posexplode("items").alias("pos", "e"))
     e = F.col("e")
     # A blank name falls back to the short description, then to a placeholder.
