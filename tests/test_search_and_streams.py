@@ -47,6 +47,17 @@ def test_wildcards_and_backslash(spark):
     assert got == {(1, 1), (1, 3), (2, 2), (3, 1), (3, 3), (4, 1), (4, 2), (4, 3)}
 
 
+
+def test_wildcard_only_patterns_need_long_enough_field(spark):
+    # Made-up products whose longest field decides whether '_' wildcards can match.
+    prod = spark.createDataFrame(
+        [(10, "ab", None, None, None), (11, "abcd", None, None, None), (12, "a", "xyz", None, None)],
+        "product_id bigint, name string, description string, brand_id bigint, supplier_name string")
+    brands = spark.createDataFrame([], "brand_id bigint, name string")
+    req = spark.createDataFrame([(1, "___"), (2, "%_"), (3, "_%_%_%_"), (4, "__")], "query_id bigint, q string")
+    got = {(r[0], r[1]) for r in search.match_substring(req, prod, brands).collect()}
+    assert got == {(1, 11), (1, 12), (2, 10), (2, 11), (2, 12), (3, 11), (4, 10), (4, 11), (4, 12)}
+
 def test_search_batch_ranks_and_limits(spark, medium):
     req = read_table(spark, medium, "search_requests")
     prod = read_table(spark, medium, "cat_products")
