@@ -150,3 +150,34 @@ CATALOG_KEYS_SQL = f"""
 WITH t AS (SELECT DISTINCT regexp_replace(name, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS term FROM cat_brands)
 SELECT 'brands' AS strategy, row_number() OVER (ORDER BY term) - 1 AS ordinal, term FROM t WHERE term <> ''
 """
+
+
+def expand_terms(terms: DataFrame, modifiers: list[str]) -> DataFrame:
+    """Each search term alone, then followed by each modifier word (a material, say).
+
+    ``modifiers`` is a short word list given by the caller; each term row is
+    expanded in place with ``explode``, so no join is needed.
+    """
+    variants = [F.col("term")] + [F.concat_ws(" ", F.col("term"), F.lit(m)) for m in modifiers]
+    return terms.select(F.explode(F.array(*variants)).alias("term")).distinct()
+
+
+# Fields of a crawl log line as older and newer loaders wrote them.
+EVENT_LINE_SCHEMA = (
+    "event_id long, ts timestamp, strategy string, item_key string, key string, status string, "
+    "event string, note string, error string, items int, count int")
+
+
+def read_ingest_events(spark, path: str) -> DataFrame:
+    """Crawl log lines written as JSON, in the shape of ``ingest_events``.
+
+    Older lines name the key ``key``, the status ``event`` and the note ``error``,
+    and count items as ``count``; the newer names win where both are present.
+    """
+    raw = spark.read.schema(EVENT_LINE_SCHEMA).json(path)
+    return raw.select(
+        "event_id", "ts", "strategy",
+        F.coalesce("item_key", "key").alias("item_key"),
+        F.coalesce("status", "event").alias("status"),
+        F.coalesce("note", "error").alias("note"),
+        F.coalesce("items", "count").alias("items"))

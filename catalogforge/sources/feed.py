@@ -236,3 +236,29 @@ def split_rejects(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def reject_table(responses: DataFrame) -> DataFrame:
     return split_rejects(responses)[1]
+
+
+def read_feed_xml(spark, path: str, row_tag: str = "ficha") -> DataFrame:
+    """Records straight from XML files, one row per ``ficha`` at any depth.
+
+    The declared all-string schema is used (nothing is inferred) and malformed
+    records land in ``_corrupt_record``. File reads carry no arrival order, so a
+    merge must order records some other way; landed responses go through
+    ``parse_records`` instead, which keeps it.
+    """
+    schema = T.StructType(list(RECORD_SCHEMA.fields) + [T.StructField("_corrupt_record", S)])
+    return (spark.read.schema(schema).option("rowTag", row_tag)
+            .options(**_XML_OPTIONS).xml(path))
+
+
+def attach_responses(keys: DataFrame, landed: DataFrame) -> DataFrame:
+    """Pair each crawl key (strategy, term) with its latest landed response.
+
+    Instead of one request per key, the keys are joined to what has landed; keys
+    without a response keep NULL response columns, which is the work still to do.
+    """
+    latest = (landed.groupBy("strategy", "term")
+              .agg(F.max_by(F.struct(*[c for c in landed.columns if c not in ("strategy", "term")]),
+                            F.col("response_seq")).alias("_r")))
+    joined = keys.join(latest, ["strategy", "term"], "left")
+    return joined.select(*keys.columns, "_r.*")

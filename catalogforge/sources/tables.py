@@ -77,3 +77,22 @@ def save_table(df: DataFrame, location: str, name: str, mode: str = "errorifexis
     path = table_path(location, name)
     df.write.mode(mode).parquet(path)
     return path
+
+
+def conform(df: DataFrame, schema) -> DataFrame:
+    """``df`` shaped to a declared table schema: missing columns are added as NULL,
+    present ones are cast (unparsable values become NULL), extra ones are dropped.
+
+    This is how a table written by an older job, before a column was added, is read
+    next to a current one.
+    """
+    from pyspark.sql import functions as F
+
+    present = set(df.columns)
+    cols = []
+    for field in schema.fields:
+        if field.name in present:
+            cols.append(F.col(field.name).try_cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return df.select(*cols)
