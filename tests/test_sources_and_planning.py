@@ -19,8 +19,7 @@ def test_read_feed_xml_keeps_attributes_and_first_texts(spark):
         fh.write('<respuesta><resultados><ficha idcatalogo="7"><id>5</id><nombre> Tornillo </nombre>'
                  '<nombre>otro</nombre></ficha><ficha><nombre>Tuerca</nombre></ficha></resultados></respuesta>')
     rows = feed.read_feed_xml(spark, folder).select("_idcatalogo", "id", "nombre").collect()
-    assert sorted((r[0], r[1] and r[1][0], r[2][0]) for r in rows) == sorted(
-        [("7", "5", " Tornillo "), (None, None, "Tuerca")])
+    assert {(r[0], r[1] and r[1][0], r[2][0]) for r in rows} == {("7", "5", " Tornillo "), (None, None, "Tuerca")}
 
 
 def test_attach_responses_takes_latest_and_keeps_missing(spark):
