@@ -318,6 +318,14 @@ def search_batch(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
     return search.search_batch(*_search_inputs(spark, base), limit=limit)
 
 
+def search_counts(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
+    """How many products the tiered search returns for each request, zero included."""
+    from catalogforge.operators import search
+
+    inputs = _search_inputs(spark, base)
+    return search.returned_counts(search.search_batch(*inputs, limit=limit), inputs[0])
+
+
 def search_ranked(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
     from catalogforge.operators import search
 

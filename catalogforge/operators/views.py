@@ -109,8 +109,10 @@ def lookup_products(products: DataFrame, terms: DataFrame) -> DataFrame:
     nested-loop join.
     """
     req = requested_ids(terms)
-    by_source = req.join(products.select(F.col("source_id").alias("_id"),
-                                         F.col("product_id").alias("_by_source")), "_id", "left")
+    # A source id stored on several products (a broken key) resolves to the lowest id.
+    sources = (products.where(F.col("source_id").isNotNull())
+               .groupBy(F.col("source_id").alias("_id")).agg(F.min("product_id").alias("_by_source")))
+    by_source = req.join(sources, "_id", "left")
     by_internal = by_source.join(products.select(F.col("product_id").alias("_id"),
                                                  F.col("product_id").alias("_by_internal")),
                                  "_id", "left")
