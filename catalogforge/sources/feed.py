@@ -175,8 +175,12 @@ def explode_records(shredded: DataFrame) -> DataFrame:
     decoded, not trimmed); ``variants`` and ``steps`` keep the nested children,
     each leaf reduced to its first text.
     """
-    rows = shredded.where(F.col("reason").isNull()).select(
-        *RESPONSE_COLUMNS, F.posexplode("fichas").alias("record_pos", "f"))
+    # ``fichas`` is NULL for rejected responses. The outer explode plus a filter on the
+    # generated column keeps the optimizer from pushing a predicate on the parsed body
+    # below the parse, which would run the XML parser once per predicate and before
+    # the rows are spread over the cores.
+    rows = shredded.select(*RESPONSE_COLUMNS, F.posexplode_outer("fichas").alias("record_pos", "f")) \
+        .where(F.col("f").isNotNull())
     f = F.col("f")
     return rows.select(
         *RESPONSE_COLUMNS,
