@@ -98,7 +98,7 @@ def test_latest_non_null_wins_and_keyless_records_stay_apart(spark):
 
 
 def _sequential_fold(rows):
-    """Reference fold: apply upserts one at a time in arrival order."""
+    """Plain fold: apply upserts one at a time in arrival order."""
     out = {}
     for r in rows:
         key = r["source_id"] if r["source_id"] is not None else ("own", r["response_seq"], r["record_pos"])
