@@ -227,14 +227,21 @@ def split_rejects(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     two outputs together cover the whole input. Replays count once.
     """
     shredded = shred_responses(drop_replays(responses))
-    bad_responses = shredded.where(F.col("reason").isNotNull()).select(
-        "response_seq", F.lit(None).cast("int").alias("record_pos"), "reason", "status",
-        "strategy", "term")
     records = explode_records(shredded)
-    unnamed = records.where(blank_to_null("nombre").isNull()).select(
-        "response_seq", "record_pos", F.lit("no_name").alias("reason"), "status", "strategy", "term")
-    rejects = bad_responses.unionByName(unnamed)
     accepted = records.where(blank_to_null("nombre").isNotNull())
+    # One outcome per rejected response, else one per record (NULL when accepted).
+    # Exploding them in one pass reads each parsed body once; the filter is on the
+    # generated column, so it stays above the parse.
+    outcome = F.when(F.col("reason").isNotNull(), F.array(F.struct(
+        F.col("reason").alias("reason"), F.lit(None).cast("int").alias("record_pos")))).otherwise(
+        F.transform("fichas", lambda f, i: F.struct(
+            F.when(blank_to_null(_first(f["nombre"])).isNull(), F.lit("no_name")).alias("reason"),
+            i.cast("int").alias("record_pos"))))
+    rejects = (shredded.select("response_seq", "status", "strategy", "term",
+                               F.explode_outer(outcome).alias("o"))
+               .where(F.col("o.reason").isNotNull())
+               .select("response_seq", F.col("o.record_pos").alias("record_pos"),
+                       F.col("o.reason").alias("reason"), "status", "strategy", "term"))
     return accepted, rejects
 
 
