@@ -48,12 +48,16 @@ def harvest_barcodes(responses: DataFrame, mode: str = "lenient") -> DataFrame:
     barcode tag anywhere in the body. Bodies are only handed to the XPath parser
     once they are known to be well-formed.
     """
-    shredded = feed.shred_responses(feed.drop_replays(responses), keep_body=True) \
-        .where(F.col("reason").isNull())
+    shredded = feed.shred_responses(feed.drop_replays(responses), keep_body=True)
     primary = _codes(F.xpath(F.col("body"), F.lit(VARIANT_EAN_XPATH)), mode)
     fallback = _codes(F.xpath(F.col("body"), F.lit(ANY_EAN_XPATH)), mode)
     codes = F.when(F.size(primary) > 0, primary).otherwise(fallback)
-    return shredded.select("response_seq", "term", codes.alias("codes"))
+    # Accepted responses carry one result, rejected ones none. Keeping the choice in
+    # the exploded column (not a filter on ``reason``) stops the optimizer from
+    # pushing the test below the parse and parsing every body twice.
+    result = F.when(F.col("reason").isNull(), F.array(F.struct(codes.alias("codes"))))
+    return (shredded.select("response_seq", "term", F.explode_outer(result).alias("_r"))
+            .where(F.col("_r").isNotNull()).select("response_seq", "term", "_r.codes"))
 
 
 def prefer_barcode(harvested: DataFrame) -> DataFrame:
