@@ -156,3 +156,31 @@ def test_odd_tables_ingest(spark, data_dir):
     products = ingest.merged_products(None, ingest.parse_feed(responses))
     assert products.where(F.col("source_id").isNotNull()).groupBy("source_id").count() \
         .where(F.col("count") > 1).count() == 0
+
+
+def test_run_ingest_writes_snapshot_quarantine_and_audit(spark, small):
+    import datetime as dt
+    import tempfile
+
+    import pytest
+
+    from catalogforge import jobs
+    from catalogforge.sources.tables import load_catalog
+
+    out = os.path.join(tempfile.mkdtemp(prefix="ingest-run-"), "snapshot")
+    run_ts = dt.datetime(2026, 6, 1)
+    report = ingest.run_ingest(load_catalog(spark, small), read_table(spark, small, "feed_responses"), out,
+                               run_ts=run_ts)
+    assert report["snapshot"] == out
+    written = spark.read.parquet(os.path.join(out, "cat_products.parquet"))
+    assert written.count() == jobs.ingest_feed(spark, small).count()
+    assert written.select("product_id").distinct().count() == written.count()
+    rejects = spark.read.parquet(os.path.join(out, "feed_rejects.parquet"))
+    assert rejects.count() == jobs.split_rejects(spark, small).count()
+    log = spark.read.parquet(os.path.join(out, "ingest_log.parquet")).collect()
+    assert len(log) == 1 and log[0]["items"] == written.count()
+    assert log[0]["started_at"] <= log[0]["finished_at"]
+    # A snapshot folder is never written over.
+    with pytest.raises(Exception):
+        ingest.run_ingest(load_catalog(spark, small), read_table(spark, small, "feed_responses"), out,
+                          run_ts=run_ts)
