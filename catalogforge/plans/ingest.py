@@ -38,10 +38,12 @@ class FeedParts:
 
 
 def parse_feed(responses: DataFrame, persist: bool = False) -> FeedParts:
-    """Parse and split the feed once; with ``persist`` the records are checkpointed."""
-    records, rejects = feed.split_rejects(responses)
+    """Parse and split the feed once; with ``persist`` the parsed responses are
+    checkpointed, so the accepted records and the quarantine both read that copy."""
+    shredded = feed.shred_responses(feed.drop_replays(responses))
     if persist:
-        records = cut_lineage(records)
+        shredded = cut_lineage(shredded)
+    records, rejects = feed.split_shredded(shredded)
     fed = mg.product_columns(records)
     return FeedParts(
         records=records, rejects=rejects, fed=fed,

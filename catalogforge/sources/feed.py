@@ -226,7 +226,11 @@ def split_rejects(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     with reason 'no_name' and their position. Everything else is accepted, so the
     two outputs together cover the whole input. Replays count once.
     """
-    shredded = shred_responses(drop_replays(responses))
+    return split_shredded(shred_responses(drop_replays(responses)))
+
+
+def split_shredded(shredded: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``split_rejects`` over responses already shredded (and possibly checkpointed)."""
     records = explode_records(shredded)
     accepted = records.where(blank_to_null("nombre").isNotNull())
     # One outcome per rejected response, else one per record (NULL when accepted).
