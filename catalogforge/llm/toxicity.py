@@ -48,27 +48,26 @@ def word_places(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(words[at] == hashes, at, -1)
 
 
-def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most: int, least_texts: int) -> np.ndarray:
-    """Words whose share of texts differs most between both samples, in standard errors."""
-    def shares(texts: list[np.ndarray], words: np.ndarray) -> np.ndarray:
-        found, count = np.unique(np.concatenate(texts), return_counts=True)
-        place = word_places(words, found)
-        return np.where(place >= 0, count[place], 0)
-
-    words, count = np.unique(np.concatenate(toxic), return_counts=True)
-    words = words[count >= least_texts]
-    here, there = shares(toxic, words), shares(unlabelled, words)
-    p, q = (here + 0.5) / (len(toxic) + 1), (there + 0.5) / (len(unlabelled) + 1)
-    gap = np.abs(p - q) / np.sqrt(p * (1 - p) / len(toxic) + q * (1 - q) / len(unlabelled))
-    return np.sort(words[np.argsort(-gap, kind="stable")[:most]])
+def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most: int, least_texts: int,
+                  ratio: float) -> np.ndarray:
+    """Words held by a ``ratio`` times larger share of toxic texts, the surest first."""
+    words, here = np.unique(np.concatenate(toxic), return_counts=True)
+    words, here = words[here >= least_texts], here[here >= least_texts]
+    found, count = np.unique(np.concatenate(unlabelled), return_counts=True)
+    place = word_places(words, found)
+    there = np.where(place >= 0, count[place], 0) if len(found) else np.zeros(len(words))
+    p, q = here / len(toxic), (there + 1) / (len(unlabelled) + 1)
+    surplus = np.where(p > ratio * q, here * np.log(p / q), 0.0)
+    best = np.argsort(-surplus, kind="stable")[:most]
+    return np.sort(words[best[surplus[best] > 0]])
 
 
 def fit_toxicity(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, most_words: int = 300,
-                 least_texts: int = 3, penalty: float = 1e-3, steps: int = 600, rate: float = 0.05) -> ToxicityModel:
+                 least_texts: int = 3, ratio: float = 5.0, penalty: float = 0.01, steps: int = 600, rate: float = 0.05) -> ToxicityModel:
     """Minimise the non-negative risk over the two samples of word sets."""
     if not toxic or not unlabelled:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -500.0)
-    words = telling_words(toxic, unlabelled, most_words, least_texts)
+    words = telling_words(toxic, unlabelled, most_words, least_texts, ratio)
 
     def table(texts: list[np.ndarray]) -> np.ndarray:
         out = np.zeros((len(texts), len(words) + 1), np.float32)
@@ -89,7 +88,7 @@ def fit_toxicity(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: f
         as_harmless = mixed.T @ u / len(u) - prior * (positive.T @ p) / len(p)
         risk = prior * np.log(np.maximum(1 - p, 1e-12)).mean() - np.log(np.maximum(1 - u, 1e-12)).mean()
         slope = as_toxic + as_harmless if risk >= 0 else -as_harmless
-        slope[:-1] += penalty * weights[:-1]
+        slope[:-1] += penalty / len(toxic) * weights[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope ** 2
         weights -= rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.999 ** step)) + 1e-8)
     return ToxicityModel(words, weights[:-1], float(weights[-1]))
