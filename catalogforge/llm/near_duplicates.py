@@ -9,8 +9,8 @@
 
 A group of near copies would give a pair for every two members. So the first rounds only
 propose, for each document of a bucket, its most promising partner in another component;
-once groups have grown together, a last round proposes every remaining pair between
-different components. Large buckets are compared in blocks, spread over many tasks.
+once groups have grown together, a last round takes the sets along and compares every
+remaining pair between different components where its members meet. Large buckets are compared in blocks, spread over many tasks.
 
 NULL, empty and wordless texts have no shingles and link to nothing. Rows with equal ids
 are one document to the result's joins. An empty table gives an empty result. Only the id
@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from catalogforge.llm.components import connected_components
 from catalogforge.llm.staging import staged
-from catalogforge.llm.texts import LOWER, mix, split_words, text_slices, window_hashes, word_hashes
+from catalogforge.llm.texts import (LOWER, mix, split_words, spread, text_slices, window_hashes,
+                                    word_hashes)
 
 BANDS = 26
 ROWS = 5
@@ -55,8 +56,8 @@ def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
         rows = np.flatnonzero(count >= size if length == size else count == length)
         if len(rows):
             windows = count[rows] - length + 1
-            start = np.repeat(words.first[rows] - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-            parts.append((window_hashes(hashes, length)[start], np.repeat(rows, windows)))
+            starts = spread(words.first[rows], windows)
+            parts.append((window_hashes(hashes, length)[starts], np.repeat(rows, windows)))
     values, text = (np.concatenate(x) for x in zip(*parts))
     # Equal shingles of one text, and only those, get equal keys.
     coded = pa.array(mix(values + text.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F))).dictionary_encode()
@@ -150,29 +151,65 @@ def _survivors(signed: np.ndarray, component: np.ndarray, least: list[int], batc
     return np.where(live, matches, 0)
 
 
-def _propose(blocks: DataFrame, threshold: float, miss: float, every: bool) -> DataFrame:
-    """Pairs ``a, b`` worth an exact comparison, from blocks of members of one bucket."""
-    length, batch = BANDS * ROWS, BANDS
-    least = least_matches(threshold, miss, batch, length)
+def _signatures(block: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint32).reshape(-1, BANDS * ROWS)
+
+
+def _propose(blocks: DataFrame, threshold: float, miss: float) -> DataFrame:
+    """For each member of a block its most promising partner in another component, as ``a, b``."""
+    length = BANDS * ROWS
+    least = least_matches(threshold, miss, BANDS, length)
 
     def compare(block: pa.Table) -> pa.Table:
         ids = block.column("id").to_numpy()
-        signed = np.frombuffer(b"".join(block.column("signature").to_pylist()), np.uint32).reshape(len(ids), length)
-        matches = _survivors(signed, block.column("component").to_numpy(), least, batch)
-        if every:
-            a, b = np.nonzero(np.triu(matches))
-        else:
-            # Likely links go to the member with most of them, so that groups form stars.
-            likely = matches >= threshold * length
-            appeal = np.where(likely, length + 1 + likely.sum(axis=0), matches)
-            b = appeal.argmax(axis=1)
-            a = np.flatnonzero(appeal[np.arange(len(ids)), b])
-            b = b[a]
-        return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
+        matches = _survivors(_signatures(block), block.column("component").to_numpy(), least, BANDS)
+        # Likely links go to the member with most of them, so that groups form stars.
+        likely = matches >= threshold * length
+        appeal = np.where(likely, length + 1 + likely.sum(axis=0), matches)
+        b = appeal.argmax(axis=1)
+        a = np.flatnonzero(appeal[np.arange(len(ids)), b])
+        return pa.table({"a": np.minimum(ids[a], ids[b[a]]), "b": np.maximum(ids[a], ids[b[a]])})
 
     return blocks.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long").distinct()
 
 
+def _link_rest(blocks: DataFrame, percent: int, miss: float) -> DataFrame:
+    """Links between different components, from an exact look at every pair still in the race.
+
+    A pair is compared in the first band it shares. Of the links that join the same
+    components one is returned.
+    """
+    least = least_matches(percent / 100, miss, BANDS, BANDS * ROWS)
+
+    def compare(block: pa.Table) -> pa.Table:
+        ids, component, signed = (block.column("id").to_numpy(), block.column("component").to_numpy(),
+                                  _signatures(block))
+        a, b = np.nonzero(np.triu(_survivors(signed, component, least, BANDS)))
+        for band in range(block.column("band")[0].as_py()):
+            columns = slice(band * ROWS, (band + 1) * ROWS)
+            fresh = (signed[a, columns] != signed[b, columns]).any(axis=1)
+            a, b = a[fresh], b[fresh]
+        lists = block.column("shingles").combine_chunks()
+        codes = lists.flatten().dictionary_encode()
+        held, codes = np.zeros(len(codes.dictionary), bool), codes.indices.to_numpy()
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        size = np.diff(ends, prepend=0)
+        linked = []
+        for row, partners in zip(np.unique(a), np.split(b, np.flatnonzero(np.diff(a)) + 1)):
+            held[codes[ends[row] - size[row]:ends[row]]] = True
+            count = size[partners]
+            shared = np.add.reduceat(held[codes[spread(ends[partners] - count, count)]],
+                                     np.cumsum(count) - count, dtype=np.int64)
+            held[:] = False
+            near = partners[100 * shared >= percent * (size[row] + count - shared)]
+            linked.append(np.stack([np.full(len(near), row), near]))
+        a, b = np.concatenate([np.zeros((2, 0), int), *linked], axis=1)
+        _, one = np.unique(np.sort(np.stack([component[a], component[b]]), axis=0), axis=1, return_index=True)
+        return pa.table({"a": ids[a[one]], "b": ids[b[one]]})
+
+    return blocks.groupBy("bucket", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     def side(name: str) -> DataFrame:
@@ -196,7 +233,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     classes = staged(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("class")), "classes")
     distinct = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
 
-    banded = distinct.select("id", F.explode("bands").alias("bucket"))
+    banded = distinct.select("id", F.posexplode("bands").alias("band", "bucket"))
     crowded = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     buckets = staged(banded.join(crowded, "bucket"), "buckets")
     sets = staged(_sets(docs.join(buckets.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]),
@@ -214,11 +251,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         blocks = labelled.join(open_buckets, "bucket", "left_semi") \
             .select("*", own.alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other")) \
             .where((F.col("own") != F.col("other")) | (F.col("members") <= BLOCK)) \
-            .select("bucket", "id", "component", F.least("own", "other").alias("low"),
+            .select("bucket", "band", "id", "component", F.least("own", "other").alias("low"),
                     F.greatest("own", "other").alias("high")) \
-            .join(sets.select("id", "signature"), "id")
-        pairs = staged(_propose(blocks, percent / 100, miss, every=turn == PROPOSALS), "pairs")
-        found = _confirm(pairs, sets, percent)
+            .join(sets if turn == PROPOSALS else sets.select("id", "signature"), "id")
+        if turn == PROPOSALS:
+            found = _link_rest(blocks, percent, miss)
+        else:
+            found = _confirm(staged(_propose(blocks, percent / 100, miss), "pairs"), sets, percent)
         stars = connected_components(found if links is None else links.union(found))
         links = stars.select(F.col("id").alias("a"), F.col("component").alias("b"))
         component = sets.select("id").join(stars, "id", "left") \
