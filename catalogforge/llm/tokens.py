@@ -34,6 +34,7 @@ from catalogforge.llm.wavelet import WaveletMatrix
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 SHARD_TOKENS = 1 << 21
+WORDS_A_CALL = 1000
 
 
 def default_tokenizer() -> str:
@@ -67,11 +68,17 @@ class TextEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, hashes: list[int], words: pa.Array) -> None:
-        found = self._ids(words.to_pylist())
+    def _learn(self, hashes: list[int], words: list[str]) -> None:
+        # Many words to a call, marked as ready-made words, cost half of one call each.
+        calls = [words[k:k + WORDS_A_CALL] for k in range(0, len(words), WORDS_A_CALL)]
+        ids, lengths = [self.ids], []
+        for call, found in zip(calls, self.tokenizer.encode_batch(
+                calls, is_pretokenized=True, add_special_tokens=False)):
+            ids.append(np.array(found.ids, np.uint32))
+            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(call)))
         self.known.update(zip(hashes, itertools.count(len(self.known))))
-        self.ids = np.concatenate([self.ids, np.fromiter(itertools.chain(*found), np.uint32)])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum([len(x) for x in found])])
+        self.ids = np.concatenate(ids)
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(lengths))])
 
     def _lookup(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """For every word where its ids start and how many they are; each text's first word."""
@@ -86,7 +93,7 @@ class TextEncoder:
             where[codes[::-1]] = np.arange(len(codes))[::-1]
             where = where[new]
             self._learn(list(itertools.compress(hashes, new)), word_strings(
-                Words(words.data, words.offsets, words.start[where], words.end[where], words.first)))
+                Words(words.data, words.offsets, words.start[where], words.end[where], words.first)).to_pylist())
         slots = np.array([self.known[h] for h in hashes], np.int64)[codes]
         return self.ends[slots], self.ends[slots + 1] - self.ends[slots], words.first
 
