@@ -121,13 +121,6 @@ def first_by_length(codes: Column, order: tuple[int, ...]) -> Column:
     return F.get(rank_codes(codes, order), 0)
 
 
-def tag_values(variants: Column, tags: tuple[str, ...]) -> Column:
-    """Per variant, the stripped values of ``tags`` in order, flattened."""
-    from catalogforge.functions.text import strip_ws
-
-    return F.flatten(F.transform(variants, lambda v: F.array(*[strip_ws(v[t]) for t in tags])))
-
-
 def mine_gtins(variants: Column, texts: list[Column]) -> Column:
     """Valid barcodes found in a record, best first.
 

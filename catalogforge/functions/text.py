@@ -114,12 +114,6 @@ def _mojibake_table() -> dict[str, str]:
 
 
 MOJIBAKE = _mojibake_table()
-# Longest keys first, so a sequence wins over any of its prefixes in one pass.
-_MOJIBAKE_RE = re.compile("|".join(re.escape(k) for k in sorted(MOJIBAKE, key=len, reverse=True)))
-
-
-def _fix_mojibake_one(s: str) -> str:
-    return _MOJIBAKE_RE.sub(lambda m: MOJIBAKE[m.group(0)], s)
 
 
 def _nfc_one(s: str) -> str:
@@ -135,11 +129,11 @@ def _series_map(fn):
 _nfc_udf = pandas_udf(_series_map(_nfc_one), T.StringType())
 _unescape_udf = pandas_udf(_series_map(html.unescape), T.StringType())
 _u_escape_udf = pandas_udf(_series_map(_decode_u_escapes_one), T.StringType())
-_mojibake_udf = pandas_udf(_series_map(_fix_mojibake_one), T.StringType())
 
 _NON_ASCII = r"[^\x00-\x7f]"
 _HAS_U_ESCAPE = r"\\u[0-9a-fA-F]{4}"
-_MOJIBAKE_LEAD = "[ÂÃâ]"
+# Sequences are replaced by their first character in this order, longer ones first.
+_MOJIBAKE_LEADS = "ÃâÂ"
 
 
 def _only_where(c: Column, needs: Column, udf) -> Column:
@@ -172,9 +166,11 @@ def decode_escapes(c: Column | str) -> Column:
 
 
 def fix_mojibake(c: Column | str) -> Column:
-    """Replace known mis-decoded UTF-8 sequences in one left-to-right pass."""
-    c = _col(c)
-    return _only_where(c, c.rlike(_MOJIBAKE_LEAD), _mojibake_udf)
+    """Replace known mis-decoded UTF-8 sequences by the characters they stand for."""
+    c = fixed = _col(c)
+    for damaged in sorted(MOJIBAKE, key=lambda k: (_MOJIBAKE_LEADS.index(k[0]), -len(k))):
+        fixed = F.replace(fixed, F.lit(damaged), F.lit(MOJIBAKE[damaged]))
+    return F.when(c.rlike(f"[{_MOJIBAKE_LEADS}]"), fixed).otherwise(c)
 
 
 def normalize_unicode(c: Column | str) -> Column:

@@ -16,7 +16,7 @@ from catalogforge.operators import records as rec
 from catalogforge.operators import views
 from catalogforge.plans import reports
 from catalogforge.sources import feed
-from catalogforge.sources.tables import load_catalog, read_table
+from catalogforge.sources.tables import load_catalog, read_table, table_path
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
@@ -461,6 +461,32 @@ def ingest_legacy(spark: SparkSession, base: str, max_pages: int = 100) -> DataF
     return products
 
 
+# --- reviews of the feed ------------------------------------------------------------------
+
+def cursor_status(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.plans import crawl
+
+    return crawl.cursor_status(crawl.advance_cursors(read_table(spark, base, "ingest_events")))
+
+
+def price_history(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.plans import feed_reviews
+
+    return feed_reviews.price_history(feed.accepted_records(_feed(spark, base)))
+
+
+def group_duplicates(spark: SparkSession, base: str) -> DataFrame:
+    from catalogforge.plans import feed_reviews
+
+    return feed_reviews.group_duplicates(feed.accepted_records(_feed(spark, base)))
+
+
+def repair_summary(spark: SparkSession, base: str, scan_all: bool = False) -> DataFrame:
+    from catalogforge.plans import maintenance
+
+    return maintenance.repair_summary(read_table(spark, base, "cat_products"), scan_all)
+
+
 # --- streams ------------------------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -478,7 +504,7 @@ def progress_stream(spark: SparkSession, base: str) -> DataFrame:
 
     out, ckpt = _stream_dirs(spark, "progress")
     schema = read_table(spark, base, "ingest_events").schema
-    q = progress.start_progress_stream(spark, base, out, ckpt, schema, file_glob="ingest_events.parquet")
+    q = progress.start_progress_stream(spark, table_path(base, "ingest_events"), out, ckpt, schema)
     q.awaitTermination()
     return progress.latest_progress(spark, out)
 
@@ -489,7 +515,7 @@ def ingest_feed_stream(spark: SparkSession, base: str) -> DataFrame:
 
     out, ckpt = _stream_dirs(spark, "ingest")
     schema = _feed(spark, base).schema
-    q = stream_ingest.start_ingest_stream(spark, base, out, ckpt, schema, load_catalog(spark, base),
-                                          file_glob="feed_responses.parquet")
+    q = stream_ingest.start_ingest_stream(
+        spark, table_path(base, "feed_responses"), out, ckpt, schema, load_catalog(spark, base))
     q.awaitTermination()
     return stream_ingest.latest_products(spark, out)

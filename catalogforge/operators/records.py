@@ -25,9 +25,8 @@ PACKAGING_WORDS = (
     ("box", ("caja", "box", "carton")),
     ("pallet", ("pallet", "pale")),
 )
-# Unit counts written beside a pack or box word: the leftmost match wins.
-PACK_COUNT = r"(?U)pack\s*([0-9]+)|([0-9]+)\s*pack|blister\s*([0-9]+)|([0-9]+)\s*blister"
-BOX_COUNT = r"(?U)caja\s*([0-9]+)|([0-9]+)\s*caja|box\s*([0-9]+)|([0-9]+)\s*box"
+# Words that may have a unit count before or after them; the leftmost such count is used.
+COUNTED_WORDS = {"pack": ("pack", "blister"), "box": ("caja", "box")}
 
 
 def source_id_and_via(id_text: Column, catalog_id: Column) -> tuple[Column, Column]:
@@ -82,13 +81,12 @@ def packaging_of(tags: Column) -> tuple[Column, Column]:
         kind = F.when(cond, F.lit(cls)) if kind is None else kind.when(cond, F.lit(cls))
     kind = kind.otherwise(F.lit("unit"))
 
-    def count(pattern: str) -> Column:
-        groups = [F.nullif(F.regexp_extract(text, pattern, g), F.lit("")) for g in (1, 2, 3, 4)]
-        return F.coalesce(*groups).try_cast("int")
-
-    quantity = (F.when(kind == "pack", F.coalesce(count(PACK_COUNT), F.lit(1)))
-                .when(kind == "box", F.coalesce(count(BOX_COUNT), F.lit(1)))
-                .otherwise(F.lit(1)))
+    quantity = F.lit(1)
+    for cls, counted in COUNTED_WORDS.items():
+        word = f"(?:{'|'.join(counted)})"
+        beside = F.regexp_substr(text, F.lit(rf"(?U)[0-9]+\s*{word}|{word}\s*[0-9]+"))
+        count = F.regexp_substr(beside, F.lit("[0-9]+")).try_cast("int")
+        quantity = F.when(kind == cls, F.coalesce(count, F.lit(1))).otherwise(quantity)
     return kind, quantity
 
 

@@ -7,8 +7,6 @@ work left is an anti-join, batched in a repeatable hash order.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -81,8 +79,9 @@ def advance_cursors(events: DataFrame) -> DataFrame:
 
 
 def cursor_status(cursors: DataFrame) -> DataFrame:
-    """The cursor report: most recently moved strategy first."""
-    return cursors.orderBy(F.desc("updated_at"), F.asc("strategy"))
+    """The cursor report, one row per strategy: ``rank`` 1 is the one that moved last."""
+    latest_first = Window.orderBy(F.desc("updated_at"), F.asc("strategy"))
+    return cursors.select(F.row_number().over(latest_first).alias("rank"), "strategy", "cursor_key", "updated_at")
 
 
 def catalog_keys(brands: DataFrame, families: DataFrame, kind: str) -> DataFrame:
@@ -130,10 +129,6 @@ def append_run_audit(responses: DataFrame, out_dir: str) -> str:
     return save_table(run_audit_rows(ingest_summary(responses)), out_dir, "ingest_log", mode="append")
 
 
-def run_started() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 # --- the same plans in plain SQL (DuckDB), for the tests --------------------------------
 
 ADVANCE_CURSORS_SQL = """

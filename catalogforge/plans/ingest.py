@@ -195,18 +195,29 @@ def ingest_catalog(catalog: Catalog | None, responses: DataFrame,
         products=stored_products,
         brands=brands.select("brand_id", "name", "source_id", "logo_url", "created_at"),
         families=families, categories=categories,
-        images=_with_row_ids(images, "image_id", run_ts),
-        eans=_with_row_ids(eans, "ean_row_id", run_ts),
+        images=_with_row_ids(images, catalog and catalog.images, "image_id", "url", run_ts),
+        eans=_with_row_ids(eans, catalog and catalog.eans, "ean_row_id", "ean", run_ts),
         references=references,
-        links=_with_row_ids(links, "link_id", run_ts),
+        links=_with_row_ids(links, catalog and catalog.links, "link_id", "category_id", run_ts),
     )
     return new_catalog, parts.rejects, product_result(products)
 
 
-def _with_row_ids(df: DataFrame, id_col: str, run_ts: dt.datetime) -> DataFrame:
-    """Surrogate row ids for child tables, unique but not dense."""
-    return df.withColumn(id_col, F.monotonically_increasing_id()) \
-        .withColumn("created_at", F.lit(run_ts).cast("timestamp"))
+def _with_row_ids(rows: DataFrame, stored: DataFrame | None, id_col: str, value: str,
+                  run_ts: dt.datetime) -> DataFrame:
+    """Give child rows, one per product and ``value``, their ids and creation times.
+
+    Stored rows keep both (the oldest of repeated ones); new rows get higher ids, in the
+    order in which their products were first seen, then by value.
+    """
+    rows = rows.dropDuplicates(["product_id", value])
+    if stored is None:
+        known = rows.withColumns({id_col: F.lit(None).cast("bigint"), "created_at": F.lit(None).cast("timestamp")})
+    else:
+        oldest = stored.groupBy("product_id", value).agg(
+            F.min(id_col).alias(id_col), F.min_by("created_at", id_col).alias("created_at"))
+        known = rows.join(oldest, ["product_id", value], "left")
+    return assign_ids(known, stored, id_col, F.struct("product_id", value), run_ts)
 
 
 def audit_row(spark, source: str, items: DataFrame, started: dt.datetime,

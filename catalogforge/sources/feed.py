@@ -113,15 +113,19 @@ def drop_replays(responses: DataFrame) -> DataFrame:
 def spread_for_parsing(responses: DataFrame) -> DataFrame:
     """Give the CPU-heavy XML parse at least one task per core.
 
-    A large landing already arrives in many file splits and is left alone; only an
-    input with fewer partitions than the default parallelism (a single small file)
-    is spread round-robin before parsing.
+    A large landing already arrives in many files and is left alone; only an input with
+    fewer files than the default parallelism is spread round-robin before parsing. The
+    file list is part of the plan, so nothing runs to find out.
     """
-    spark = responses.sparkSession
-    target = spark.sparkContext.defaultParallelism
-    if responses.rdd.getNumPartitions() < target:
-        return responses.repartition(target)
-    return responses
+    target = responses.sparkSession.sparkContext.defaultParallelism
+    return responses.repartition(target) if len(responses.inputFiles()) < target else responses
+
+
+# A document with nothing but white space, comments and processing instructions around its
+# one root element. The XML parser itself stops reading at the root's end.
+_MISC = r"(?>\s++|<!--.*?-->|<\?.*?\?>)*+"
+ONE_ROOT = (rf"(?s)\A\x{{FEFF}}?{_MISC}(?:<!DOCTYPE[^>]*>{_MISC})?<([^\s/>]++)"
+            rf"(?>[^>]*?/>|[^>]*+>.*?</\1\s*+>){_MISC}\z")
 
 
 def shred_responses(responses: DataFrame,
@@ -130,7 +134,8 @@ def shred_responses(responses: DataFrame,
     """One row per landed response with its rejection reason and its records.
 
     ``reason`` is 'status' for a non-200 reply, 'empty' for a NULL or blank body,
-    'malformed' when the body is not well-formed XML (truncated bodies included),
+    'malformed' when the body is not well-formed XML (truncated bodies and
+    anything but comments after the root element included),
     else NULL. ``fichas`` holds the parsed records of accepted responses. Only
     accepted candidates are handed to the XML parser.
     """
@@ -140,10 +145,12 @@ def shred_responses(responses: DataFrame,
     parsed = F.when(ok_status & ~blank, F.from_xml(F.col("body"), envelope_schema(record_path),
                                                     _XML_OPTIONS))
     extra = ["body"] if keep_body else []
-    staged = responses.select(*RESPONSE_COLUMNS, *extra, blank.alias("_blank"), parsed.alias("_x"))
+    staged = responses.select(*RESPONSE_COLUMNS, *extra, blank.alias("_blank"), parsed.alias("_x"),
+                              F.col("body").rlike(ONE_ROOT).alias("_whole"))
     reason = (F.when(~(F.col("status") == 200) | F.col("status").isNull(), F.lit("status"))
               .when(F.col("_blank"), F.lit("empty"))
-              .when(F.col("_x._corrupt_record").isNotNull() | F.col("_x").isNull(), F.lit("malformed")))
+              .when(F.col("_x._corrupt_record").isNotNull() | F.col("_x").isNull() | ~F.col("_whole"),
+                    F.lit("malformed")))
     records = F.when(reason.isNull(), F.coalesce(_records_at(F.col("_x"), record_path),
                                                  F.array().cast(T.ArrayType(RECORD_SCHEMA))))
     return staged.select(*RESPONSE_COLUMNS, *extra, reason.alias("reason"), records.alias("fichas"))

@@ -42,7 +42,7 @@ def initial_state(catalog: Catalog | None, spark: SparkSession) -> DataFrame:
     else:
         base = mg.stored_products_named(catalog.products, catalog.brands, catalog.families).select(*cols)
     return base.select(*cols, F.lit(False).alias("is_new"), F.lit(None).cast(_OWN).alias("_own"),
-                       *[mg.stored_order().alias(f"_o_{f}") for f in FIELDS])
+                       *[mg.stored_order(seq=F.col("product_id")).alias(f"_o_{f}") for f in FIELDS])
 
 
 def merge_state(prev: DataFrame, fed: DataFrame, run_ts: dt.datetime) -> DataFrame:

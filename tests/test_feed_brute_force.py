@@ -16,7 +16,7 @@ import brute_feed as bf
 from catalogforge import jobs
 
 FEED_JOBS = ("parse_feed_records", "split_rejects", "resolve_source_ids", "feed_variants", "feed_images",
-             "feed_category_paths", "mine_gtins", "classify_packaging", "parse_decimals", "tidy_whitespace",
+             "feed_category_paths", "mine_gtins", "classify_packaging", "parse_decimals",
              "rebuild_catalog", "harvest_barcodes", "prefer_barcode", "ingest_summary")
 CATALOG_JOBS = ("ingest_feed", "merge_brands", "merge_families", "merge_categories", "link_categories",
                 "merge_images", "merge_product_eans", "backfill_barcodes")

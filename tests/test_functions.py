@@ -97,10 +97,10 @@ def test_unpaired_surrogate_escape_stays(spark):
     assert df.select(tx.decode_escapes("t")).first()[0] == "a\\ud83d b"
 
 
-def test_mojibake_table_has_35_keys_and_prefers_long_keys():
+def test_mojibake_table_has_35_keys_and_prefers_long_keys(spark):
     assert len(tx.MOJIBAKE) == 35
-    assert tx._fix_mojibake_one("Ã±andÃº") == "ñandú"
-    assert tx._fix_mojibake_one("â\u0088\u0086") == "Δ"
+    df = spark.createDataFrame([("Ã±andÃº",), ("â\u0088\u0086",), ("são",), (None,)], "t string")
+    assert [r[0] for r in df.select(tx.fix_mojibake("t")).collect()] == ["ñandú", "Δ", "são", None]
 
 
 def test_damage_detection(spark):
