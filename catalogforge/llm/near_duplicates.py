@@ -10,7 +10,8 @@
 A group of near copies would give a pair for every two members. So the first rounds only
 propose, for each document of a bucket, its most promising partner in another component;
 once groups have grown together, a last round takes the sets along and compares every
-remaining pair between different components where its members meet. Large buckets are compared in blocks, spread over many tasks.
+remaining pair between different components where its members meet. Large buckets are
+compared in blocks, spread over many tasks.
 
 NULL, empty and wordless texts have no shingles and link to nothing. Rows with equal ids
 are one document to the result's joins. An empty table gives an empty result. Only the id
@@ -27,8 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalogforge.llm.components import connected_components
-from catalogforge.llm.staging import staged
+from catalogforge.operators.components import connected_components
+from catalogforge.sources.staging import staged
 from catalogforge.llm.texts import (LOWER, mix, split_words, spread, text_slices, window_hashes,
                                     word_hashes)
 

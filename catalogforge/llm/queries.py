@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from catalogforge.llm import (languages, leaks, line_rules, mixing, near_duplicates, quality_scores, tokens,
                               toxicity, url_filters)
-from catalogforge.llm.staging import new_folder, staged
+from catalogforge.sources.staging import new_folder, staged
 from catalogforge.llm.url_filters import UrlRule
 from catalogforge.sources.tables import read_table
 

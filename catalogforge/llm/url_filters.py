@@ -69,7 +69,7 @@ def matching_rule(host: Column, path: Column, rules: list[UrlRule]) -> Column:
     return F.coalesce(*[
         F.when(((host == r.host) | host.endswith(f".{r.host}")) & path.startswith(r.path),
                F.struct(F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict")))
-        for r in longest_first], F.lit(None))
+        for r in longest_first], F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
 def _bits(url: str) -> list[Column]:
