@@ -106,9 +106,9 @@ def train_languages(docs: DataFrame, label: str = "lang", id_column: str = "doc_
                     [pa.array([lang] * len(n), pa.string()), pa.array(window), pa.array(n)], ["lang", "window", "n"])
 
     rows = sample.mapInArrow(count, "lang string, window long, n long").groupBy("lang", "window") \
-        .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "window").limit(most_windows).toPandas()
-    languages = sorted(rows["lang"].unique())
-    lang = np.searchsorted(languages, rows["lang"].to_numpy()) if languages else np.zeros(0, int)
+        .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "window").limit(most_windows).toArrow()
+    languages = sorted(rows["lang"].unique().to_pylist())
+    lang = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
     return freeze(languages, symbol_of, lang, rows["window"].to_numpy(), rows["n"].to_numpy(), most_contexts)
 
 

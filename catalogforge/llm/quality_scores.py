@@ -116,11 +116,12 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, most_examples: int = 2
     spot = F.pmod(F.xxhash64(F.lit("example"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     taken = [known.where((F.col("good") == good) & (spot < most_examples / n)).select("good", "statistics")
              for good, n in counts.items()]
-    rows = taken[0].union(taken[1]).toPandas() if len(taken) == 2 else None
+    rows = taken[0].union(taken[1]).toArrow() if len(taken) == 2 else None
     if rows is None:
         many = text_statistics(pa.array([""])).shape[1]
         return Discriminant.fit(np.zeros((len(counts), many)), np.array(list(counts), bool))
-    return Discriminant.fit(np.stack(rows["statistics"]), rows["good"].to_numpy(bool))
+    x = rows["statistics"].combine_chunks().flatten().to_numpy()
+    return Discriminant.fit(x.reshape(rows.num_rows, -1), rows["good"].to_numpy().astype(bool))
 
 
 def score_quality(statistics: DataFrame, model: Discriminant) -> DataFrame:

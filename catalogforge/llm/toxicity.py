@@ -116,7 +116,9 @@ def train_toxicity(docs: DataFrame, toxic_ids: DataFrame, prior: float, most_tox
 
     def sample(rows: DataFrame, most: int) -> list[np.ndarray]:
         drawn = rows.where(spot < most / max(rows.count(), 1))
-        return [np.asarray(x, np.int64).view(np.uint64) for x in word_sets(drawn).toPandas()["words"]]
+        sets = word_sets(drawn).toArrow().column("words").combine_chunks()
+        words = sets.flatten().to_numpy().view(np.uint64)
+        return np.split(words, np.cumsum(sets.value_lengths().to_numpy())[:-1]) if len(sets) else []
 
     confirmed = docs.join(toxic_ids.distinct(), "doc_id", "left_semi")
     return fit_toxicity(sample(confirmed, most_toxic), sample(docs, most_unlabelled), prior)
