@@ -184,7 +184,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
         names = np.array([*known.languages, UNKNOWN], object)
-        for batch in text_slices(batches, max_bytes=2 << 20):
+        for batch in text_slices(batches, max_bytes=1 << 20):
             texts = batch.column("text")
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))

@@ -30,7 +30,7 @@ from catalogforge.llm.texts import ALNUM, LOWER, spread, split_words, text_slice
 
 WINDOW_WORDS = 10
 BLOCK_CHARS = 16_000_000
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 3 << 20
 
 LEAK_FIELDS = ("n_words long, n_hit long, leaked_items array<string>, "
                "leaked_spans array<struct<start: int, stop: int>>")

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 #: Bytes of words between white space (space and the five control characters).

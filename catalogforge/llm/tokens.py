@@ -64,11 +64,13 @@ class TextEncoder:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}
+        # Hashes of the known words in ascending order, and which word each one is.
+        self.hashes = np.zeros(0, np.uint64)
+        self.slots = np.zeros(0, np.int64)
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, hashes: list[int], words: list[str]) -> None:
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         # Many words to a call, marked as ready-made words, cost half of one call each.
         calls = [words[k:k + WORDS_A_CALL] for k in range(0, len(words), WORDS_A_CALL)]
         ids, lengths = [self.ids], []
@@ -76,7 +78,10 @@ class TextEncoder:
                 calls, is_pretokenized=True, add_special_tokens=False)):
             ids.append(np.array(found.ids, np.uint32))
             lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(call)))
-        self.known.update(zip(hashes, itertools.count(len(self.known))))
+        order = np.argsort(hashes)
+        at = np.searchsorted(self.hashes, hashes[order])
+        self.slots = np.insert(self.slots, at, order + len(self.slots))
+        self.hashes = np.insert(self.hashes, at, hashes[order])
         self.ids = np.concatenate(ids)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(lengths))])
 
@@ -84,17 +89,17 @@ class TextEncoder:
         """For every word where its ids start and how many they are; each text's first word."""
         words = split_words(texts)
         coded = pa.array(word_hashes(words)).dictionary_encode()
-        hashes, codes = coded.dictionary.to_pylist(), coded.indices.to_numpy()
-        if len(self.known) + len(hashes) > self.max_words:
+        hashes, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        if len(self.hashes) + len(hashes) > self.max_words:
             self._forget()
-        new = np.array([h not in self.known for h in hashes], bool)
+        new = np.searchsorted(self.hashes, hashes, "right") == np.searchsorted(self.hashes, hashes)
         if new.any():
             where = np.zeros(len(hashes), np.int64)
             where[codes[::-1]] = np.arange(len(codes))[::-1]
             where = where[new]
-            self._learn(list(itertools.compress(hashes, new)), word_strings(
+            self._learn(hashes[new], word_strings(
                 Words(words.data, words.offsets, words.start[where], words.end[where], words.first)).to_pylist())
-        slots = np.array([self.known[h] for h in hashes], np.int64)[codes]
+        slots = self.slots[np.searchsorted(self.hashes, hashes)][codes]
         return self.ends[slots], self.ends[slots + 1] - self.ends[slots], words.first
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
