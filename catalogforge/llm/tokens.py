@@ -74,8 +74,8 @@ class TextEncoder:
         # Many words to a call, marked as ready-made words, cost half of one call each.
         calls = [words[k:k + WORDS_A_CALL] for k in range(0, len(words), WORDS_A_CALL)]
         ids, lengths = [self.ids], []
-        for call, found in zip(calls, self.tokenizer.encode_batch(
-                calls, is_pretokenized=True, add_special_tokens=False)):
+        for call in calls:
+            found = self.tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(found.ids, np.uint32))
             lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(call)))
         order = np.argsort(hashes)
