@@ -259,16 +259,14 @@ def merge_images(spark: SparkSession, base: str) -> DataFrame:
     from catalogforge.plans import ingest
 
     catalog, parts = _catalog_and_parts(spark, base)
-    merged = ingest.merged_products(catalog, parts)
-    return ingest.merge_images(catalog, parts, merged)
+    return ingest.merge_images(catalog, parts)
 
 
 def merge_product_eans(spark: SparkSession, base: str) -> DataFrame:
     from catalogforge.plans import ingest
 
     catalog, parts = _catalog_and_parts(spark, base)
-    merged = ingest.merged_products(catalog, parts)
-    return ingest.merge_product_eans(catalog, parts, merged)
+    return ingest.merge_product_eans(catalog, parts)
 
 
 # --- search -------------------------------------------------------------------------

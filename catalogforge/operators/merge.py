@@ -12,11 +12,12 @@ depend on how the input is split or partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogforge.functions.text import blank_to_null, strip_ws
 from catalogforge.operators import records as rec
+from catalogforge.sources import feed
 
 STORED, FED = 0, 1
 
@@ -228,62 +229,86 @@ def stored_by_source(child: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def link_categories(stored_links: DataFrame | None, products: DataFrame | None,
-                    categories: DataFrame | None, steps: DataFrame, source_ids: DataFrame) -> DataFrame:
+                    categories: DataFrame | None, records: DataFrame) -> DataFrame:
     """Distinct (source_id, aecoc_code) links, stored ones kept, fed ones added."""
-    fed = (steps.select("response_seq", "record_pos", "aecoc_code")
-           .join(source_ids.where(F.col("source_id").isNotNull()), ["response_seq", "record_pos"])
-           .select("source_id", "aecoc_code"))
-    out = fed
+    out = rec.feed_category_paths(rec.with_source_id(records), "source_id").select("source_id", "aecoc_code")
     if stored_links is not None:
         codes = categories.select("category_id", F.col("aecoc_id").alias("aecoc_code"))
-        st = stored_by_source(stored_links, products).join(codes, "category_id").select(
-            "source_id", "aecoc_code")
-        out = st.unionByName(fed)
+        out = stored_by_source(stored_links, products).join(codes, "category_id").select(
+            "source_id", "aecoc_code").unionByName(out)
     return out.distinct()
 
 
-def merge_images(stored_images: DataFrame | None, products: DataFrame | None, fed_images: DataFrame,
-                 source_ids: DataFrame, merged_products: DataFrame) -> DataFrame:
+def _stored_choices(products: DataFrame, column: str) -> DataFrame:
+    """(source_id, value, _chosen): the value each stored product holds now, with its order."""
+    return products.where(F.col("source_id").isNotNull() & F.col(column).isNotNull()).select(
+        "source_id", F.col(column).alias("value"), stored_order(seq=F.col("product_id")).alias("_chosen"))
+
+
+def _is_last_choice() -> Column:
+    """Whether the row holds the value its product chose last (``_chosen`` is when it did)."""
+    last = F.max("_chosen").over(Window.partitionBy("source_id"))
+    return F.coalesce(F.col("_chosen") == last, F.lit(False))
+
+
+def merge_images(stored_images: DataFrame | None, products: DataFrame | None,
+                 records: DataFrame) -> DataFrame:
     """One image row per (source_id, url); primary exactly when it is the product's
-    merged main image."""
-    fed = (fed_images.join(source_ids.where(F.col("source_id").isNotNull()),
-                           ["response_seq", "record_pos"]).select("source_id", "url"))
-    rows = fed
+    merged main image.
+
+    Every record names its main image, so the latest one is found among the rows
+    themselves and the merged products are not needed. A main image that no image row
+    lists (``listed``) takes part in that choice only.
+    """
+    rows = rec.feed_images(rec.with_source_id(records), "source_id").select(
+        "source_id", "url", F.when(F.col("is_primary"), record_order()).alias("_chosen"),
+        F.lit(True).alias("listed"))
     if stored_images is not None:
-        rows = stored_by_source(stored_images, products).select("source_id", "url").unionByName(fed)
-    main = merged_products.where(F.col("source_id").isNotNull()).select(
-        "source_id", F.col("image_url").alias("_main"))
-    return (rows.distinct().join(main, "source_id", "left")
-            .select("source_id", "url", F.coalesce(F.col("url") == F.col("_main"), F.lit(False))
-                    .alias("is_primary")))
+        listed = stored_by_source(stored_images, products).select("source_id", "url", F.lit(True).alias("listed"))
+        chosen = _stored_choices(products, "image_url").select(
+            "source_id", F.col("value").alias("url"), "_chosen", F.lit(False).alias("listed"))
+        rows = rows.unionByName(chosen).unionByName(listed, allowMissingColumns=True)
+    merged = rows.groupBy("source_id", "url").agg(F.max("_chosen").alias("_chosen"), F.bool_or("listed").alias("listed"))
+    return merged.withColumn("is_primary", _is_last_choice()).where("listed").select("source_id", "url", "is_primary")
 
 
 def merge_product_eans(stored_eans: DataFrame | None, products: DataFrame | None,
-                       variants: DataFrame, source_ids: DataFrame,
-                       merged_products: DataFrame) -> DataFrame:
+                       records: DataFrame) -> DataFrame:
     """Upsert variant barcodes by (source_id, ean) with their packaging.
 
     Packaging and quantity keep the latest non-NULL value; once primary, always
-    primary. A fed barcode is primary when it equals the product's merged barcode.
+    primary. A fed barcode is primary when it equals the product's merged barcode,
+    which is the latest that a record offers first: each record adds that code as one
+    more row, which takes part in this choice only.
     """
+    none = F.lit(None).cast("string")
+    variants = F.transform("variants", lambda v, i: F.struct(i.alias("pos"), v.alias("v"), none.alias("best")))
+    offered = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast(feed.FLAT_VARIANT).alias("v"),
+                       F.get(rec.mined_codes(), 0).alias("best"))
+    entries = rec.with_source_id(records).select(
+        "source_id", *rec.KEY, F.explode(F.concat(variants, F.array(offered))).alias("e"))
+    tagged = entries.select("source_id", *rec.KEY, "e.pos", "e.best", rec.variant_tags(F.col("e.v")).alias("tags"))
     kind, quantity = rec.packaging_of(F.col("tags"))
-    fed = (variants.where(F.col("tags")["ean"].isNotNull())
-           .join(source_ids.where(F.col("source_id").isNotNull()), ["response_seq", "record_pos"])
-           .select("source_id", F.col("tags")["ean"].alias("ean"), kind.alias("packaging_type"),
-                   quantity.alias("quantity"),
-                   record_order(F.col("variant_pos").alias("step")).alias("_ord")))
-    main = merged_products.where(F.col("source_id").isNotNull()).select(
-        "source_id", F.col("ean").alias("_main"))
-    fed = fed.join(main, "source_id", "left").withColumn(
-        "is_primary", F.coalesce(F.col("ean") == F.col("_main"), F.lit(False))).drop("_main")
-    rows = fed
+    listed = F.col("tags")["ean"].isNotNull()
+    rows = tagged.select(
+        "source_id", F.coalesce(F.col("tags")["ean"], "best").alias("ean"),
+        F.when(listed, kind).alias("packaging_type"), F.when(listed, quantity).alias("quantity"),
+        record_order(F.col("pos").alias("step")).alias("_ord"),
+        F.when(F.col("best").isNotNull(), record_order()).alias("_chosen"),
+        listed.alias("fed"), F.lit(False).alias("is_primary"), listed.alias("listed")) \
+        .where(F.col("ean").isNotNull())
     if stored_eans is not None:
-        st = stored_by_source(stored_eans, products).select(
+        stored = stored_by_source(stored_eans, products).select(
             "source_id", "ean", "packaging_type", "quantity",
             stored_order(F.lit(0).alias("step"), seq=F.col("ean_row_id")).alias("_ord"),
-            F.coalesce("is_primary", F.lit(False)).alias("is_primary"))
-        rows = st.unionByName(fed)
-    return rows.groupBy("source_id", "ean").agg(
+            F.coalesce("is_primary", F.lit(False)).alias("is_primary"), F.lit(True).alias("listed"))
+        chosen = _stored_choices(products, "ean").withColumnRenamed("value", "ean")
+        rows = rows.unionByName(stored, allowMissingColumns=True).unionByName(chosen, allowMissingColumns=True)
+    merged = rows.groupBy("source_id", "ean").agg(
         latest_non_null("packaging_type").alias("packaging_type"),
         latest_non_null("quantity").alias("quantity"),
-        F.bool_or("is_primary").alias("is_primary"))
+        F.max("_chosen").alias("_chosen"),
+        *[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in ("fed", "listed", "is_primary")])
+    primary = F.col("is_primary") | (F.col("fed") & _is_last_choice())
+    return merged.withColumn("is_primary", primary).where("listed").select(
+        "source_id", "ean", "packaging_type", "quantity", "is_primary")

@@ -60,6 +60,12 @@ def variant_tags(v: Column) -> Column:
     return F.map_from_entries(F.filter(entries, lambda e: e["value"].isNotNull()))
 
 
+def with_source_id(records: DataFrame) -> DataFrame:
+    """Records that have a source id, with it as a column."""
+    source_id, _ = source_id_and_via(F.col("id"), F.col("catalog_id"))
+    return records.withColumn("source_id", source_id).where(F.col("source_id").isNotNull())
+
+
 def feed_variants(records: DataFrame) -> DataFrame:
     """One row per variant with at least one non-blank tag; position among all variants."""
     exploded = records.select(*KEY, F.posexplode("variants").alias("variant_pos", "v"))
@@ -121,13 +127,15 @@ def main_image(rec_cols: dict[str, Column] | None = None) -> Column:
     return F.coalesce(*[blank_to_null(F.col(t)) for t in MAIN_IMAGE_PRIORITY])
 
 
-def feed_images(records: DataFrame) -> DataFrame:
-    """One row per non-blank image slot of a record; primary when it is the main image."""
+def feed_images(records: DataFrame, *kept: str) -> DataFrame:
+    """One row per non-blank image slot of a record; primary when it is the main image.
+
+    The columns ``kept`` of the record are repeated on each row."""
     slots = F.array(*[F.struct(F.lit(t).alias("slot"), blank_to_null(F.col(t)).alias("url"))
                       for t in IMAGE_SLOTS])
     present = F.filter(slots, lambda s: s["url"].isNotNull())
-    rows = records.select(*KEY, main_image().alias("_main"), F.explode(present).alias("s"))
-    return rows.select(*KEY, F.col("s.slot").alias("slot"), F.col("s.url").alias("url"),
+    rows = records.select(*KEY, *kept, main_image().alias("_main"), F.explode(present).alias("s"))
+    return rows.select(*KEY, *kept, F.col("s.slot").alias("slot"), F.col("s.url").alias("url"),
                        (F.col("s.url") == F.col("_main")).alias("is_primary"))
 
 
@@ -148,9 +156,9 @@ def category_steps(steps: Column) -> Column:
     return F.transform(kept, step)
 
 
-def feed_category_paths(records: DataFrame) -> DataFrame:
-    rows = records.select(*KEY, F.explode(category_steps(F.col("steps"))).alias("s"))
-    return rows.select(*KEY, "s.step_pos", "s.aecoc_code", "s.name", "s.parent_code", "s.level")
+def feed_category_paths(records: DataFrame, *kept: str) -> DataFrame:
+    rows = records.select(*KEY, *kept, F.explode(category_steps(F.col("steps"))).alias("s"))
+    return rows.select(*KEY, *kept, "s.step_pos", "s.aecoc_code", "s.name", "s.parent_code", "s.level")
 
 
 def mined_codes(records: DataFrame | None = None) -> Column:

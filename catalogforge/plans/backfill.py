@@ -95,18 +95,16 @@ def backfill_outcomes(products: DataFrame, responses: DataFrame, mode: str = "le
     shredded = feed.shred_responses(lookups.join(latest.select("response_seq").distinct(),
                                                  "response_seq", "left_semi"), keep_body=True)
     if mode == "mined":
-        first_records = feed.explode_records(shredded).where(F.col("record_pos") == 0)
-        found = first_records.select("response_seq",
-                                     F.get(rec.mined_codes(), 0).alias("_code"))
-        status = shredded.select("response_seq", "reason")
-        found = status.join(found, "response_seq", "left")
+        first_records = shredded.select("response_seq", "reason", F.get("fichas", 0).alias("f")) \
+            .select("response_seq", "reason", *feed.record_fields(F.col("f")))
+        found = first_records.select("response_seq", "reason", F.get(rec.mined_codes(), 0).alias("_code"))
     else:
-        ok = shredded.where(F.col("reason").isNull())
         primary = _codes(F.xpath(F.col("body"), F.lit(VARIANT_EAN_XPATH)), mode)
         fallback = _codes(F.xpath(F.col("body"), F.lit(ANY_EAN_XPATH)), mode)
         codes = F.when(F.size(primary) > 0, primary).otherwise(fallback)
-        best = ok.select("response_seq", bc.first_by_length(codes, PREFERRED_LENGTHS).alias("_code"))
-        found = shredded.select("response_seq", "reason").join(best, "response_seq", "left")
+        # Only bodies known to be well-formed reach the XPath parser.
+        best = F.when(F.col("reason").isNull(), bc.first_by_length(codes, PREFERRED_LENGTHS))
+        found = shredded.select("response_seq", "reason", best.alias("_code"))
     joined = cands.join(latest, "product_id", "left").join(found, "response_seq", "left")
     has_response = F.col("response_seq").isNotNull()
     rejected = has_response & F.col("reason").isNotNull()

@@ -31,10 +31,6 @@ class FeedParts:
     records: DataFrame        # accepted records, nested
     rejects: DataFrame        # quarantined responses and records, with a reason
     fed: DataFrame            # product columns of each record
-    source_ids: DataFrame     # (response_seq, record_pos, source_id)
-    steps: DataFrame          # category steps of each record
-    images: DataFrame         # image slots of each record
-    variants: DataFrame       # variant tag maps of each record
 
 
 def parse_feed(responses: DataFrame, persist: bool = False) -> FeedParts:
@@ -44,14 +40,7 @@ def parse_feed(responses: DataFrame, persist: bool = False) -> FeedParts:
     if persist:
         shredded = cut_lineage(shredded)
     records, rejects = feed.split_shredded(shredded)
-    fed = mg.product_columns(records)
-    return FeedParts(
-        records=records, rejects=rejects, fed=fed,
-        source_ids=fed.select("response_seq", "record_pos", "source_id"),
-        steps=rec.feed_category_paths(records),
-        images=rec.feed_images(records),
-        variants=rec.feed_variants(records),
-    )
+    return FeedParts(records=records, rejects=rejects, fed=mg.product_columns(records))
 
 
 def merged_products(catalog: Catalog | None, parts: FeedParts) -> DataFrame:
@@ -104,25 +93,24 @@ def merge_families(catalog: Catalog | None, parts: FeedParts) -> DataFrame:
 
 
 def merge_categories(catalog: Catalog | None, parts: FeedParts) -> DataFrame:
-    return mg.merge_categories(catalog.categories if catalog else None, parts.steps)
+    return mg.merge_categories(catalog.categories if catalog else None,
+                               rec.feed_category_paths(parts.records))
 
 
 def link_categories(catalog: Catalog | None, parts: FeedParts) -> DataFrame:
     if catalog is None:
-        return mg.link_categories(None, None, None, parts.steps, parts.source_ids)
-    return mg.link_categories(catalog.links, catalog.products, catalog.categories, parts.steps,
-                              parts.source_ids)
+        return mg.link_categories(None, None, None, parts.records)
+    return mg.link_categories(catalog.links, catalog.products, catalog.categories, parts.records)
 
 
-def merge_images(catalog: Catalog | None, parts: FeedParts, merged: DataFrame) -> DataFrame:
+def merge_images(catalog: Catalog | None, parts: FeedParts) -> DataFrame:
     return mg.merge_images(catalog.images if catalog else None, catalog.products if catalog else None,
-                           parts.images, parts.source_ids, merged)
+                           parts.records)
 
 
-def merge_product_eans(catalog: Catalog | None, parts: FeedParts, merged: DataFrame) -> DataFrame:
+def merge_product_eans(catalog: Catalog | None, parts: FeedParts) -> DataFrame:
     return mg.merge_product_eans(catalog.eans if catalog else None,
-                                 catalog.products if catalog else None,
-                                 parts.variants, parts.source_ids, merged)
+                                 catalog.products if catalog else None, parts.records)
 
 
 def _ids_by_first(merged: DataFrame, stored: DataFrame | None, id_col: str,
@@ -171,9 +159,9 @@ def ingest_catalog(catalog: Catalog | None, responses: DataFrame,
 
     by_source = products.where(F.col("source_id").isNotNull()).select("source_id", "product_id")
     category_ids = categories.select(F.col("aecoc_id").alias("aecoc_code"), "category_id")
-    images = merge_images(catalog, parts, products).join(by_source, "source_id").select(
+    images = merge_images(catalog, parts).join(by_source, "source_id").select(
         "product_id", "url", "is_primary")
-    eans = merge_product_eans(catalog, parts, products).join(by_source, "source_id").select(
+    eans = merge_product_eans(catalog, parts).join(by_source, "source_id").select(
         "product_id", "ean", "packaging_type", "quantity", "is_primary")
     links = link_categories(catalog, parts).join(by_source, "source_id").join(
         category_ids, "aecoc_code").select("product_id", "category_id")

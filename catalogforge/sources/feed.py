@@ -188,16 +188,19 @@ def explode_records(shredded: DataFrame) -> DataFrame:
     # the rows are spread over the cores.
     rows = shredded.select(*RESPONSE_COLUMNS, F.posexplode_outer("fichas").alias("record_pos", "f")) \
         .where(F.col("f").isNotNull())
-    f = F.col("f")
-    return rows.select(
-        *RESPONSE_COLUMNS,
-        F.col("record_pos").cast("int").alias("record_pos"),
+    return rows.select(*RESPONSE_COLUMNS, F.col("record_pos").cast("int").alias("record_pos"),
+                       *record_fields(F.col("f")))
+
+
+def record_fields(f: Column) -> list[Column]:
+    """The columns of one parsed record."""
+    return [
         f["_idcatalogo"].alias("catalog_id"),
         f["_relevancia"].alias("relevance_text"),
         *[_first(f[t]).alias(t) for t in RECORD_TAGS],
         _flat_variants(f).alias("variants"),
         _first_route_steps(f).alias("steps"),
-    )
+    ]
 
 
 def parse_records(responses: DataFrame, dedupe: bool = True,

@@ -143,3 +143,10 @@ def test_clusters_need_a_shared_checkpoint_folder():
 
     with pytest.raises(RuntimeError):
         ensure_checkpoint_dir(Session())
+
+
+@pytest.mark.parametrize("job", ["merge_images", "merge_product_eans", "link_categories", "backfill_barcodes"])
+def test_each_body_is_parsed_once(spark, small, job):
+    plan = getattr(jobs, job)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
+    # Replayed and other responses are two scans that meet before the parse.
+    assert plan.count("from_xml(") == 1
