@@ -428,8 +428,7 @@ def resolve_brands(spark: SparkSession, base: str) -> DataFrame:
 def refresh_brand(spark: SparkSession, base: str, brand: str = "Ferrolux") -> DataFrame:
     from catalogforge.plans import maintenance
 
-    result, _ = maintenance.refresh_brand(load_catalog(spark, base), _feed(spark, base), brand)
-    return result
+    return maintenance.refresh_brand(load_catalog(spark, base), _feed(spark, base), brand).products
 
 
 def refresh_all_brands(spark: SparkSession, base: str) -> DataFrame:
