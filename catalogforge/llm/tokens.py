@@ -70,7 +70,8 @@ class TextEncoder:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def _learn(self, at: np.ndarray, hashes: np.ndarray, words: list[str]) -> None:
+        """Remember new words, given in the order of their hashes, which belong at ``at``."""
         # Many words to a call, marked as ready-made words, cost half of one call each.
         calls = [words[k:k + WORDS_A_CALL] for k in range(0, len(words), WORDS_A_CALL)]
         ids, lengths = [self.ids], []
@@ -78,10 +79,8 @@ class TextEncoder:
             found = self.tokenizer.encode(call, is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(found.ids, np.uint32))
             lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(call)))
-        order = np.argsort(hashes)
-        at = np.searchsorted(self.hashes, hashes[order])
-        self.slots = np.insert(self.slots, at, order + len(self.slots))
-        self.hashes = np.insert(self.hashes, at, hashes[order])
+        self.slots = np.insert(self.slots, at, len(self.slots) + np.arange(len(words)))
+        self.hashes = np.insert(self.hashes, at, hashes)
         self.ids = np.concatenate(ids)
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(lengths))])
 
@@ -92,15 +91,26 @@ class TextEncoder:
         hashes, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
         if len(self.hashes) + len(hashes) > self.max_words:
             self._forget()
-        new = np.searchsorted(self.hashes, hashes, "right") == np.searchsorted(self.hashes, hashes)
-        if new.any():
+        # Searching for the hashes in ascending order touches the known ones in a row.
+        order = np.argsort(hashes)
+        hashes = hashes[order]
+        at = np.searchsorted(self.hashes, hashes)
+        known = at < len(self.hashes)
+        known[known] = self.hashes[at[known]] == hashes[known]
+        slots = np.zeros(len(hashes), np.int64)
+        slots[known] = self.slots[at[known]]
+        if not known.all():
+            new = ~known
+            slots[new] = len(self.slots) + np.arange(np.count_nonzero(new))
             where = np.zeros(len(hashes), np.int64)
-            where[codes[::-1]] = np.arange(len(codes))[::-1]
-            where = where[new]
-            self._learn(hashes[new], word_strings(
+            where[codes] = np.arange(len(codes))
+            where = where[order[new]]
+            self._learn(at[new], hashes[new], word_strings(
                 Words(words.data, words.offsets, words.start[where], words.end[where], words.first)).to_pylist())
-        slots = self.slots[np.searchsorted(self.hashes, hashes)][codes]
-        return self.ends[slots], self.ends[slots + 1] - self.ends[slots], words.first
+        start, length = np.zeros_like(slots), np.zeros_like(slots)
+        start[order] = self.ends[slots]
+        length[order] = self.ends[slots + 1] - self.ends[slots]
+        return start[codes], length[codes], words.first
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of every text."""

@@ -25,7 +25,7 @@ class WaveletMatrix:
         # A spare word lets a position just past the end be looked up as well.
         planes = np.zeros((bits, len(values) // 64 + 1), np.uint64)
         for row in range(bits):
-            bit = (values >> (bits - 1 - row)) & 1 == 1
+            bit = values & values.dtype.type(1 << (bits - 1 - row)) != 0
             packed = np.packbits(bit, bitorder="little")
             planes[row].view(np.uint8)[:len(packed)] = packed
             values = np.concatenate([values[~bit], values[bit]])
