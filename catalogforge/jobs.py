@@ -16,6 +16,7 @@ from catalogforge.operators import records as rec
 from catalogforge.operators import views
 from catalogforge.plans import reports
 from catalogforge.sources import feed
+from catalogforge.sources.staging import new_folder
 from catalogforge.sources.tables import load_catalog, read_table, table_path
 
 
@@ -137,6 +138,10 @@ def product_details(spark: SparkSession, base: str) -> DataFrame:
     return views.product_details(load_catalog(spark, base))
 
 
+def product_details_json(spark: SparkSession, base: str) -> DataFrame:
+    return views.product_details_json(load_catalog(spark, base))
+
+
 def add_links(spark: SparkSession, base: str, page_base: str = views.DEFAULT_PAGE_BASE,
               search_base: str = views.DEFAULT_SEARCH_BASE) -> DataFrame:
     return views.add_links(load_catalog(spark, base), page_base, search_base)
@@ -207,6 +212,22 @@ def ingest_feed(spark: SparkSession, base: str) -> DataFrame:
     return ingest.product_result(ingest.merged_products(catalog, parts))
 
 
+def preview_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """The values of stored products that ``ingest_feed`` would change."""
+    from catalogforge.plans import ingest
+
+    return ingest.preview_ingest(*_catalog_and_parts(spark, base))
+
+
+def ingest_log(spark: SparkSession, base: str) -> DataFrame:
+    """Ingest the feed into a new snapshot and return the log written with it."""
+    from catalogforge.plans import ingest
+
+    out = new_folder(spark, "snapshot")
+    ingest.run_ingest(load_catalog(spark, base), _feed(spark, base), out)
+    return read_table(spark, out, "ingest_log")
+
+
 def rebuild_catalog(spark: SparkSession, base: str) -> DataFrame:
     from catalogforge.plans import ingest
 
@@ -431,6 +452,13 @@ def refresh_brand(spark: SparkSession, base: str, brand: str = "Ferrolux") -> Da
     return maintenance.refresh_brand(load_catalog(spark, base), _feed(spark, base), brand).products
 
 
+def refresh_summary(spark: SparkSession, base: str, brand: str = "Ferrolux") -> DataFrame:
+    """How many products a refresh of the brand deletes, fetches and writes; nothing is written."""
+    from catalogforge.plans import maintenance
+
+    return maintenance.refresh_summary(load_catalog(spark, base), _feed(spark, base), brand)
+
+
 def refresh_all_brands(spark: SparkSession, base: str) -> DataFrame:
     from catalogforge.plans import maintenance
 

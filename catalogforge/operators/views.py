@@ -26,7 +26,7 @@ def public_id(source_id: Column | None = None, product_id: Column | None = None)
 
 def product_view(catalog: Catalog) -> DataFrame:
     """Products with brand, leaf family and parent family names (NULL when missing)."""
-    brands = catalog.brands.select("brand_id", F.col("name").alias("brand"))
+    brands = catalog.brands.select("brand_id", F.col("name").alias("brand"), F.col("logo_url").alias("brand_logo"))
     leaf = catalog.families.select("family_id", F.col("name").alias("family"),
                                    F.col("parent_id").alias("_parent_id"))
     parent = catalog.families.select(F.col("family_id").alias("_parent_id"),
@@ -139,12 +139,13 @@ def _sorted_children(df: DataFrame, key: str, sort_fields: list[Column], payload
     return agg.select(key, F.transform("_arr", lambda e: e["v"]).alias(alias))
 
 
-def product_details(catalog: Catalog) -> DataFrame:
+def product_details(catalog: Catalog, *more: str | Column) -> DataFrame:
     """One nested record per product: names, supplier, images, categories, references.
 
     Images are ordered primary first, then image id; categories by level, then code;
     references primary first, then type (NULLs last), then code. The shown image is
-    the product's, else the first image row. Decimals become doubles.
+    the product's, else the first image row. Decimals become doubles. ``more`` names
+    further columns of the product view to add.
     """
     view = product_view(catalog)
     images = _sorted_children(
@@ -176,13 +177,26 @@ def product_details(catalog: Catalog) -> DataFrame:
                F.struct(F.col("supplier_name").alias("name"), F.col("supplier_cif").alias("cif")))
         .alias("supplier"),
         *[F.coalesce(F.col(c), F.array().cast(T.ArrayType(t))).alias(c) for c, t in empty.items()],
+        *more,
     )
 
 
-def export_json(df: DataFrame, path: str) -> str:
-    """Write nested results as JSON lines: decimals as numbers, timestamps as ISO text."""
-    df.write.mode("errorifexists").option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX") \
-        .json(path)
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC",
+                 "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+                 # Some characters beyond ASCII count as line breaks to some readers.
+                 "writeNonAsciiCharacterAsCodePoint": "true"}
+
+
+def product_details_json(catalog: Catalog) -> DataFrame:
+    """The full nested detail of each product as one JSON object, NULL members included."""
+    details = product_details(catalog, "source_id", "description", "thumb_url", "catalog_id", "created_at",
+                              "brand_logo", F.col("subfamily_shown").alias("subfamily"))
+    return details.select("product_id", F.to_json(F.struct("*"), _JSON_OPTIONS).alias("json"))
+
+
+def export_details(catalog: Catalog, path: str) -> str:
+    """Write the product details as JSON lines, one product per line."""
+    product_details_json(catalog).select("json").write.mode("errorifexists").text(path)
     return path
 
 

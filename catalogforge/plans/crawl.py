@@ -113,22 +113,10 @@ def ingest_summary(responses: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("started_at"), F.max("fetched_at").alias("finished_at"))
 
 
-def run_audit_rows(summary: DataFrame) -> DataFrame:
-    """One ingest-log row per crawl run: source, items, start and end."""
-    return summary.groupBy("run_id").agg(
-        F.sum("sightings").cast("int").alias("items"), F.min("started_at").alias("started_at"),
-        F.max("finished_at").alias("finished_at")).select(
-        F.concat(F.lit("feed:"), F.col("run_id")).alias("source"), "items", "started_at", "finished_at")
-
-
 def write_cursors(events: DataFrame, out_dir: str) -> str:
     return save_table(advance_cursors(events), out_dir, "ingest_cursor")
 
 
-def append_run_audit(responses: DataFrame, out_dir: str) -> str:
-    return save_table(run_audit_rows(ingest_summary(responses)), out_dir, "ingest_log", mode="append")
-
-
 # --- the same plans in plain SQL (DuckDB), for the tests --------------------------------
 
 ADVANCE_CURSORS_SQL = """

@@ -4,7 +4,7 @@ The feed is parsed once; the accepted records are materialised into the shared
 checkpoint folder (cutting the lineage back to the raw XML) and every merge reads
 that copy. Each table is one keyed aggregate (see ``operators.merge``), ids of
 new rows follow their first sighting, and all tables are written as a new
-snapshot next to a quarantine table and an audit row. The snapshot that was read
+snapshot next to a quarantine table and an ingest log. The snapshot that was read
 is never touched.
 """
 
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalogforge.functions.text import blank_to_null
 from catalogforge.operators import merge as mg
 from catalogforge.operators import records as rec
 from catalogforge.operators.ranking import global_rank
@@ -31,6 +32,7 @@ class FeedParts:
     records: DataFrame        # accepted records, nested
     rejects: DataFrame        # quarantined responses and records, with a reason
     fed: DataFrame            # product columns of each record
+    runs: DataFrame           # (run_id, items): accepted records of every crawl run, zero included
 
 
 def parse_feed(responses: DataFrame, persist: bool = False) -> FeedParts:
@@ -40,7 +42,10 @@ def parse_feed(responses: DataFrame, persist: bool = False) -> FeedParts:
     if persist:
         shredded = cut_lineage(shredded)
     records, rejects = feed.split_shredded(shredded)
-    return FeedParts(records=records, rejects=rejects, fed=mg.product_columns(records))
+    named = F.filter("fichas", lambda f: blank_to_null(F.get(f["nombre"], 0)).isNotNull())
+    runs = shredded.groupBy("run_id").agg(
+        F.sum(F.when(F.col("reason").isNull(), F.size(named)).otherwise(0)).alias("items"))
+    return FeedParts(records=records, rejects=rejects, fed=mg.product_columns(records), runs=runs)
 
 
 def merged_products(catalog: Catalog | None, parts: FeedParts) -> DataFrame:
@@ -118,14 +123,41 @@ def _ids_by_first(merged: DataFrame, stored: DataFrame | None, id_col: str,
     return assign_ids(merged.drop("is_new"), stored, id_col, F.col("_first"), run_ts).drop("_first")
 
 
-def ingest_catalog(catalog: Catalog | None, responses: DataFrame,
-                   run_ts: dt.datetime) -> tuple[Catalog, DataFrame, DataFrame]:
-    """Merge landed responses into ``catalog`` (None for a rebuild from scratch).
+def preview_changes(before: DataFrame, after: DataFrame, key: str, fields: tuple[str, ...]) -> DataFrame:
+    """One row per row of ``before`` and field whose value differs in ``after``, both as text.
 
-    Returns the new catalog, the quarantined rows and the merged products with
-    their public columns.
+    ``after`` has at most one row per ``key``. Rows without a counterpart are not listed.
     """
+    new = after.select(key, F.struct(*fields).alias("_new"))
+    compared = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("before"),
+                                  F.col(f"_new.{f}").cast("string").alias("after")) for f in fields])
+    changed = F.filter(compared, lambda c: ~c["before"].eqNullSafe(c["after"]))
+    return before.join(new, key).select("product_id", key, F.inline(changed))
+
+
+def preview_ingest(catalog: Catalog, parts: FeedParts) -> DataFrame:
+    """The values of stored products that an ingest of the feed would change.
+
+    Products without a source id never change. Nothing is written.
+    """
+    stored = mg.stored_products_named(catalog.products, catalog.brands, catalog.families)
+    return preview_changes(stored, merged_products(catalog, parts).where("source_id IS NOT NULL AND NOT is_new"),
+                           "source_id", ("name", *mg.PRODUCT_FIELDS))
+
+
+def preview_counts(catalog: Catalog, responses: DataFrame) -> dict:
+    """How many products an ingest would add and how many stored ones it would change."""
     parts = parse_feed(responses, persist=True)
+    return {"new": merged_products(catalog, parts).where("is_new").count(),
+            "changed": preview_ingest(catalog, parts).select("product_id").distinct().count()}
+
+
+def ingest_catalog(catalog: Catalog | None, parts: FeedParts,
+                   run_ts: dt.datetime) -> tuple[Catalog, DataFrame]:
+    """Merge the parsed feed into ``catalog`` (None for a rebuild from scratch).
+
+    Returns the new catalog and the merged products with their public columns.
+    """
     products = cut_lineage(products_with_ids(catalog, parts, run_ts))
 
     brands = _ids_by_first(merge_brands(catalog, parts), catalog.brands if catalog else None,
@@ -175,7 +207,7 @@ def ingest_catalog(catalog: Catalog | None, responses: DataFrame,
         links = links.unionByName(catalog.links.join(keyless, "product_id", "left_semi")
                                   .select("product_id", "category_id"))
     references = catalog.references if catalog is not None else \
-        responses.sparkSession.createDataFrame(
+        parts.records.sparkSession.createDataFrame(
             [], "reference_row_id bigint, product_id bigint, reference_code string, "
                 "reference_type string, supplier_name string, is_primary boolean, created_at timestamp")
 
@@ -188,7 +220,7 @@ def ingest_catalog(catalog: Catalog | None, responses: DataFrame,
         references=references,
         links=_with_row_ids(links, catalog and catalog.links, "link_id", "category_id", run_ts),
     )
-    return new_catalog, parts.rejects, product_result(products)
+    return new_catalog, product_result(products)
 
 
 def _with_row_ids(rows: DataFrame, stored: DataFrame | None, id_col: str, value: str,
@@ -208,25 +240,21 @@ def _with_row_ids(rows: DataFrame, stored: DataFrame | None, id_col: str, value:
     return assign_ids(known, stored, id_col, F.struct("product_id", value), run_ts)
 
 
-def audit_row(spark, source: str, items: DataFrame, started: dt.datetime,
-              finished: dt.datetime) -> DataFrame:
-    """One ingest-log row: source, number of items, start and end of the run."""
-    n = items.agg(F.count(F.lit(1)).cast("int").alias("items"))
-    return n.select(F.lit(source).alias("source"), "items",
-                    F.lit(started).cast("timestamp").alias("started_at"),
-                    F.lit(finished).cast("timestamp").alias("finished_at"))
+def run_ingest(catalog: Catalog | None, responses: DataFrame, out_dir: str, source: str = "feed",
+               run_ts: dt.datetime | None = None, log: DataFrame | None = None) -> dict:
+    """Ingest and write the new snapshot, its quarantine and the ingest log to ``out_dir``.
 
-
-def run_ingest(catalog: Catalog | None, responses: DataFrame, out_dir: str,
-               source: str = "feed", run_ts: dt.datetime | None = None) -> dict:
-    """Ingest and write the new snapshot, its quarantine and an audit row to ``out_dir``."""
+    The log gets a row for every crawl run: its source, the records written, and when
+    loading began and ended. Rows of ``log``, that of the snapshot before, are kept.
+    """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    run_ts = run_ts or started
-    new_catalog, rejects, products = ingest_catalog(catalog, responses, run_ts)
+    parts = parse_feed(responses, persist=True)
+    new_catalog, _ = ingest_catalog(catalog, parts, run_ts or started)
     save_catalog(new_catalog, out_dir)
-    save_table(rejects, out_dir, "feed_rejects")
+    save_table(parts.rejects, out_dir, "feed_rejects")
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    spark = responses.sparkSession
-    written = spark.read.parquet(f"{out_dir}/cat_products.parquet")
-    save_table(audit_row(spark, source, written, started, finished), out_dir, "ingest_log", mode="append")
+    rows = parts.runs.select("run_id", F.lit(source).alias("source"), "items",
+                             F.lit(started).cast("timestamp").alias("started_at"),
+                             F.lit(finished).cast("timestamp").alias("finished_at"))
+    save_table(rows if log is None else log.unionByName(rows), out_dir, "ingest_log")
     return {"snapshot": out_dir, "started_at": started, "finished_at": finished}

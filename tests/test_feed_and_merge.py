@@ -177,9 +177,14 @@ def test_run_ingest_writes_snapshot_quarantine_and_audit(spark, small):
     assert written.select("product_id").distinct().count() == written.count()
     rejects = spark.read.parquet(os.path.join(out, "feed_rejects.parquet"))
     assert rejects.count() == jobs.split_rejects(spark, small).count()
-    log = spark.read.parquet(os.path.join(out, "ingest_log.parquet")).collect()
-    assert len(log) == 1 and log[0]["items"] == written.count()
-    assert log[0]["started_at"] <= log[0]["finished_at"]
+    log = spark.read.parquet(os.path.join(out, "ingest_log.parquet"))
+    runs = jobs.ingest_summary(spark, small).groupBy("run_id").sum("sightings").collect()
+    assert {(r["run_id"], r["items"]) for r in log.collect()} == set(map(tuple, runs))
+    assert log.where("started_at <= finished_at").count() == len(runs)
+    assert sum(r["items"] for r in log.collect()) == jobs.resolve_source_ids(spark, small).count()
+    # The same feed once more would change nothing in the new snapshot.
+    feed_again = ingest.parse_feed(read_table(spark, small, "feed_responses"), persist=True)
+    assert ingest.preview_ingest(load_catalog(spark, out), feed_again).isEmpty()
     # A snapshot folder is never written over.
     with pytest.raises(Exception):
         ingest.run_ingest(load_catalog(spark, small), read_table(spark, small, "feed_responses"), out,

@@ -92,7 +92,7 @@ def test_cursor_status_ranks_the_cursors(spark, small):
 def test_a_second_ingest_keeps_row_ids(spark, small, tmp_path):
     landed = spark.read.parquet(os.path.join(small, "feed_responses.parquet")).where("response_seq % 8 = 0")
     old = load_catalog(spark, small)
-    new, _, _ = ingest.ingest_catalog(old, landed, dt.datetime(2030, 1, 1))
+    new, _ = ingest.ingest_catalog(old, ingest.parse_feed(landed, persist=True), dt.datetime(2030, 1, 1))
     for table, row_id, value in (("images", "image_id", "url"), ("eans", "ean_row_id", "ean"),
                                  ("links", "link_id", "category_id")):
         before = {}
