@@ -4,7 +4,7 @@
 Each stage's result is written as Parquet and read again by the next, so a failure costs
 one stage at most.
 
-1. languages: drop documents without any recognisable language.
+1. languages: drop documents without a letter and name the language of unlabelled ones.
 2. near duplicates: keep one document of each group (five-word shingles, similarity 0.8).
 3. benchmark leaks: cut passages of ``benchmark`` items out of the texts.
 4. mix: repeat or drop whole documents so that sources reach their target shares.
@@ -23,10 +23,13 @@ from catalogforge.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that hold no letters; the language found replaces a missing label."""
-    found = languages.identify_languages(docs, languages.train_languages(docs))
-    return found.where(F.col("lang_pred") != languages.UNKNOWN) \
-        .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents that hold no letters; the language found replaces a missing label.
+
+    Without any labels to learn from, the documents stay and so do their missing labels.
+    """
+    found = languages.identify_languages(docs.where(F.col("text").rlike(r"\p{L}")), languages.train_languages(docs))
+    named = F.nullif(F.col("lang_pred"), F.lit(languages.UNKNOWN))
+    return found.withColumn("lang", F.coalesce("lang", named)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

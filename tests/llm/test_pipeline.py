@@ -21,3 +21,11 @@ def test_every_stage_hands_documents_on(spark, small):
             assert docs.columns == columns
     known, single, clean, mixed, tokens = counts
     assert known == before + 5 and single < before and clean <= single and mixed == tokens > 0
+
+
+def test_unlabelled_documents_stay(spark):
+    texts = ["Plain prose.", "Ещё текст", "12 !", "", None]
+    docs = spark.createDataFrame([(i, t, None, "s", None) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    rows = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
+    assert [(r["doc_id"], r["lang"]) for r in rows] == [(0, None), (1, None)]
