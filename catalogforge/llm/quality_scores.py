@@ -70,22 +70,25 @@ class Discriminant(NamedTuple):
     log_odds: float
 
     @classmethod
-    def fit(cls, x: np.ndarray, good: np.ndarray, shrinkage: float = 0.1, floor: float = 1e-3) -> Discriminant:
+    def fit(cls, x: np.ndarray, good: np.ndarray, labelled: tuple[int, int], shrinkage: float = 0.1,
+            floor: float = 1e-3) -> Discriminant:
+        """Learn from the examples ``x``, drawn from ``labelled`` bad and good ones."""
         groups = [x[~good], x[good]]
         sizes = [len(g) for g in groups]
+        share = labelled[1] / sum(labelled) if sum(labelled) else 0.5
+        share = min(max(share, 1e-6), 1 - 1e-6)
+        log_odds = float(np.log(share / (1 - share)))
         if min(sizes) < 2:
-            share = good.mean() if len(good) else 0.5
-            share = min(max(share, 1e-6), 1 - 1e-6)
             many = x.shape[1]
-            return cls(np.zeros((2, many)), np.zeros((2, many, many)), np.zeros(2), np.log(share / (1 - share)))
+            return cls(np.zeros((2, many)), np.zeros((2, many, many)), np.zeros(2), log_odds)
         means = np.stack([g.mean(axis=0) for g in groups])
         scatter = [np.cov(g, rowvar=False) for g in groups]
-        pooled = np.diag(sum(n * np.diag(s) for n, s in zip(sizes, scatter)) / len(x) + floor)
+        pooled = np.diag((1 - share) * np.diag(scatter[0]) + share * np.diag(scatter[1]) + floor)
         # Few examples lean on the pooled variances more.
         weights = [shrinkage + (1 - shrinkage) * x.shape[1] / (x.shape[1] + n) for n in sizes]
         factors = [np.linalg.cholesky((1 - w) * s + w * pooled) for w, s in zip(weights, scatter)]
         return cls(means, np.stack([np.linalg.inv(f) for f in factors]),
-                   np.array([2 * np.log(np.diag(f)).sum() for f in factors]), float(np.log(sizes[1] / sizes[0])))
+                   np.array([2 * np.log(np.diag(f)).sum() for f in factors]), log_odds)
 
     def score(self, x: np.ndarray) -> np.ndarray:
         """The chance that each row belongs to the good class."""
@@ -110,18 +113,23 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id") -> DataFrame
 
 
 def fit_quality(statistics: DataFrame, labels: DataFrame, most_examples: int = 20_000) -> Discriminant:
-    """Learn from ``labels(doc_id, good)``, at most ``most_examples`` of each class."""
+    """Learn from ``labels(doc_id, good)``.
+
+    Means and covariances come from about ``most_examples`` of each class at most, the class
+    odds from all labels.
+    """
     known = statistics.join(labels.where("good IS NOT NULL").dropDuplicates(["doc_id"]), "doc_id")
     counts = {bool(good): n for good, n in known.groupBy("good").count().collect()}
     spot = F.pmod(F.xxhash64(F.lit("example"), "doc_id"), F.lit(1_000_000)) / 1_000_000
     taken = [known.where((F.col("good") == good) & (spot < most_examples / n)).select("good", "statistics")
              for good, n in counts.items()]
+    labelled = counts.get(False, 0), counts.get(True, 0)
     rows = taken[0].union(taken[1]).toArrow() if len(taken) == 2 else None
     if rows is None:
         many = text_statistics(pa.array([""])).shape[1]
-        return Discriminant.fit(np.zeros((len(counts), many)), np.array(list(counts), bool))
+        return Discriminant.fit(np.zeros((len(counts), many)), np.array(list(counts), bool), labelled)
     x = rows["statistics"].combine_chunks().flatten().to_numpy()
-    return Discriminant.fit(x.reshape(rows.num_rows, -1), rows["good"].to_numpy().astype(bool))
+    return Discriminant.fit(x.reshape(rows.num_rows, -1), rows["good"].to_numpy().astype(bool), labelled)
 
 
 def score_quality(statistics: DataFrame, model: Discriminant) -> DataFrame:
