@@ -2,10 +2,10 @@
 
 Each language predicts every byte from the bytes before it (prediction by partial
 matching): the longest context in which the byte was seen gives its probability, and an
-escape probability is paid for each longer context in which it was not. All languages
-share one context tree. Once trained, the counts are frozen, so the price of a byte after
-a context is a number in a table, and a text's code length is a sum of lookups over all
-of its bytes.
+escape probability is paid for each longer context in which it was not. Once trained, the
+counts are frozen. The price of a byte is then a sum of terms: one for each of its contexts
+that the language knows, and one more where the byte was seen after it. Only terms that
+exist are stored, so every language keeps all of its contexts, however rare it is.
 
 Texts that are NULL or hold no letter get ``und`` and score 0, as does everything when
 there is nothing to learn from. Ties go to the language that sorts first. ``lang_pred``
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catalogforge.llm.texts import LOWER, text_bytes, text_slices
+from catalogforge.llm.texts import LOWER, spread, text_bytes, text_slices
 
 UNKNOWN = "und"
 #: Bytes of context.
@@ -32,15 +32,44 @@ ORDER = 4
 #: Each byte is one of this many symbols: the commonest bytes, one for all others, one for the border.
 SYMBOLS = 64
 SYMBOL_BITS = 6
+#: The price of a byte that a language has never seen, besides its escapes.
+UNSEEN_BITS = 6
+
+
+class Terms(NamedTuple):
+    """What windows of one length add to the price of their last byte.
+
+    ``windows`` ascend; window ``i`` owns the entries of ``language`` and ``bits`` from
+    ``first[i]`` up to ``first[i + 1]``. A context alone is the window that ends in the border.
+    """
+
+    windows: np.ndarray
+    first: np.ndarray
+    language: np.ndarray
+    bits: np.ndarray
 
 
 class LanguageModel(NamedTuple):
-    """Frozen statistics: ``child[context, symbol]`` and ``bits[language, context, symbol]``."""
+    """Frozen statistics: the terms for each length of context, from none to ``ORDER``."""
 
     languages: list[str]
     symbol_of: np.ndarray
-    child: np.ndarray
-    bits: np.ndarray
+    terms: list[Terms]
+
+    @property
+    def bits(self) -> np.ndarray:
+        """``bits[language, context, symbol]`` after every known context; large, for inspection only."""
+        found = []
+        for depth, terms in enumerate(self.terms):
+            contexts = terms.windows[terms.windows & _window_mask(0) == 0]
+            windows = contexts[:, None] + np.arange(1, SYMBOLS)
+            found.append(prices(windows.ravel(), self, depth).reshape(*windows.shape, -1))
+        return np.moveaxis(np.concatenate(found), 2, 0)
+
+
+def _window_mask(depth: int) -> int:
+    """Selects a byte and ``depth`` bytes of its context."""
+    return (1 << SYMBOL_BITS * (depth + 1)) - 1
 
 
 def _before(symbols: np.ndarray, offsets: np.ndarray, back: int) -> np.ndarray:
@@ -63,10 +92,10 @@ def _windows(texts: pa.Array, symbol_of: np.ndarray) -> np.ndarray:
     return total
 
 
-def _sample(docs: DataFrame, id_column: str, label: str, per_language: int, most_languages: int) -> DataFrame:
+def _sample(docs: DataFrame, id_column: str, label: str, per_language: int) -> DataFrame:
     """About ``per_language`` whole texts of each language, drawn by a hash of the id."""
     known = docs.where(F.col(label).isNotNull() & F.col("text").isNotNull())
-    counts = known.groupBy(label).count().orderBy(F.desc("count"), label).limit(most_languages).collect()
+    counts = known.groupBy(label).count().collect()
     if not counts:
         return known.limit(0)
     share = F.create_map(*[x for name, n in counts for x in (F.lit(name), F.lit(min(1.0, per_language / n)))])
@@ -75,14 +104,9 @@ def _sample(docs: DataFrame, id_column: str, label: str, per_language: int, most
 
 
 def train_languages(docs: DataFrame, label: str = "lang", id_column: str = "doc_id",
-                    per_language: int = 2000, most_languages: int = 100, most_windows: int = 500_000,
-                    most_contexts: int = 12_000) -> LanguageModel:
-    """Count contexts in a bounded sample of labelled texts and freeze the prices.
-
-    Bounds: ``per_language`` texts of each of the ``most_languages`` commonest languages,
-    the ``most_windows`` commonest byte windows, and ``most_contexts`` nodes of the tree.
-    """
-    sample = _sample(docs, id_column, label, per_language, most_languages).select(F.col(label).alias("lang"), "text")
+                    per_language: int = 2000) -> LanguageModel:
+    """Count the contexts in about ``per_language`` labelled texts of each language and freeze the prices."""
+    sample = _sample(docs, id_column, label, per_language).select(F.col(label).alias("lang"), "text")
 
     def bytes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -106,72 +130,67 @@ def train_languages(docs: DataFrame, label: str = "lang", id_column: str = "doc_
                     [pa.array([lang] * len(n), pa.string()), pa.array(window), pa.array(n)], ["lang", "window", "n"])
 
     rows = sample.mapInArrow(count, "lang string, window long, n long").groupBy("lang", "window") \
-        .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "lang", "window").limit(most_windows).toArrow()
+        .agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(rows["lang"].unique().to_pylist())
     lang = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
-    return freeze(languages, symbol_of, lang, rows["window"].to_numpy(), rows["n"].to_numpy(), most_contexts)
+    return freeze(languages, symbol_of, lang, rows["window"].to_numpy(), rows["n"].to_numpy())
 
 
 def freeze(languages: list[str], symbol_of: np.ndarray, lang: np.ndarray, window: np.ndarray,
-           n: np.ndarray, most_contexts: int) -> LanguageModel:
-    """Build the context tree from window counts and work out the price of every byte."""
-    symbol, context = window & (SYMBOLS - 1), window >> SYMBOL_BITS
-    # Contexts of each depth, commonest first; a context's parent is at least as common.
-    found, totals, depths = [], [], []
-    for depth in range(1, ORDER + 1):
-        nodes, place = np.unique(context & ((1 << SYMBOL_BITS * depth) - 1), return_inverse=True)
-        found.append(nodes)
-        totals.append(np.bincount(place, n, len(nodes)))
-        depths.append(np.full(len(nodes), depth))
-    found, totals, depths = (np.concatenate(x) for x in (found, totals, depths))
-    best = np.lexsort((found, depths, -totals))[:most_contexts]
-    best = best[np.argsort(depths[best], kind="stable")]
-    node_of = {(0, 0): 0} | {(int(d), int(c)): k + 1 for k, (d, c) in enumerate(zip(depths[best], found[best]))}
-
-    size, many = len(node_of), len(languages)
-    # Every node has a twin that stays where it is: the context that cannot grow further.
-    child = np.repeat(np.arange(size, 2 * size)[:, None], SYMBOLS, axis=1)
-    child = np.concatenate([child, child]).astype(np.uint16)
-    chance = np.full((size, SYMBOLS, many), 1 / SYMBOLS)
-    counts = np.zeros((size, SYMBOLS, many))
-    for depth in range(ORDER + 1):
-        part = context & ((1 << SYMBOL_BITS * depth) - 1)
-        kept = np.array([c for d, c in node_of if d == depth], np.int64)
-        kept.sort()
-        nodes = np.array([node_of[depth, int(c)] for c in kept], np.int64)
-        at = np.minimum(np.searchsorted(kept, part), max(len(kept) - 1, 0))
-        here = kept[at] == part if len(kept) else np.zeros(len(part), bool)
-        np.add.at(counts, (nodes[at[here]], symbol[here], lang[here]), n[here])
-        for context_code, node in zip(kept.tolist(), nodes.tolist()):
-            shorter = 0
-            if depth:
-                last = context_code >> (SYMBOL_BITS * (depth - 1))
-                shorter = node_of[depth - 1, context_code & ((1 << SYMBOL_BITS * (depth - 1)) - 1)]
-                child[shorter, last] = node
-            seen = counts[node]
-            kinds = (seen > 0).sum(axis=0)
-            total = np.maximum(seen.sum(axis=0) + kinds, 1)
-            escape = np.where(kinds > 0, kinds / total, 1.0)
-            chance[node] = np.where(seen > 0, seen / total, escape * chance[shorter])
-    bits = np.moveaxis(-np.log2(chance), 2, 0).astype(np.float32)
-    return LanguageModel(list(languages), symbol_of, child, np.concatenate([bits, bits], axis=1))
+           n: np.ndarray) -> LanguageModel:
+    """Work out the terms of every byte's price from window counts."""
+    many, terms = len(languages), []
+    shorter, before = np.zeros(0, np.int64), np.zeros(0)
+    for depth in range(ORDER + 1 if many else 0):
+        # A key is a window in one language; keys ascend by window.
+        keys, place = np.unique((window & _window_mask(depth)) * many + lang, return_inverse=True)
+        seen = np.bincount(place, n)
+        windows, owner = np.divmod(keys, many)
+        contexts, place = np.unique((windows & ~_window_mask(0)) * many + owner, return_inverse=True)
+        kinds = np.bincount(place)
+        total = np.bincount(place, seen) + kinds
+        escape, price = -np.log2(kinds / total), -np.log2(seen / total[place])
+        if depth:
+            rest = before[np.searchsorted(shorter, (windows & _window_mask(depth - 1)) * many + owner)]
+        else:
+            rest = UNSEEN_BITS
+        # Where the byte was seen, its own price replaces the escape and all that shorter contexts say.
+        every, bits = np.concatenate([contexts, keys]), np.concatenate([escape, price - escape[place] - rest])
+        order = np.argsort(every)
+        windows, owner = np.divmod(every[order], many)
+        windows, first = np.unique(windows, return_index=True)
+        terms.append(Terms(windows, np.append(first, len(every)), owner.astype(np.int32),
+                           bits[order].astype(np.float32)))
+        shorter, before = keys, price
+    return LanguageModel(list(languages), symbol_of, terms)
+
+
+def prices(windows: np.ndarray, model: LanguageModel, depth: int = ORDER) -> np.ndarray:
+    """Bits that each language needs for the byte of each window, given ``depth`` bytes of context."""
+    if depth < 0:
+        return np.full((len(windows), len(model.languages)), UNSEEN_BITS, np.float64)
+    coded = pa.array(windows & _window_mask(depth)).dictionary_encode()
+    distinct, terms = coded.dictionary.to_numpy(), model.terms[depth]
+    out = prices(distinct, model, depth - 1)
+    for wanted in (distinct & ~_window_mask(0), distinct):
+        at = np.minimum(np.searchsorted(terms.windows, wanted), len(terms.windows) - 1)
+        rows = np.flatnonzero(terms.windows[at] == wanted)
+        begin, end = terms.first[at[rows]], terms.first[at[rows] + 1]
+        entries = spread(begin, end - begin)
+        out[np.repeat(rows, end - begin), terms.language[entries]] += terms.bits[entries]
+    return out[coded.indices.to_numpy()]
 
 
 def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """Bits that each language needs for each text: a row per text."""
-    data, offsets = text_bytes(texts)
-    symbols = model.symbol_of[data]
-    node = np.zeros(len(data), np.int64)
-    child = model.child.ravel()
-    for back in range(1, ORDER + 1):
-        node = child[(node << SYMBOL_BITS) | _before(symbols, offsets, back)].astype(np.int64)
-    place = (node << SYMBOL_BITS) | symbols
+    _, offsets = text_bytes(texts)
+    coded = pa.array(_windows(texts, model.symbol_of)).dictionary_encode()
+    codes = coded.indices.to_numpy()
     out = np.zeros((len(texts), len(model.languages)))
     filled = np.flatnonzero(np.diff(offsets) > 0)
-    for k in range(len(model.languages)):
-        if len(filled):
-            price = model.bits[k].ravel()[place]
-            out[filled, k] = np.add.reduceat(price, offsets[filled], dtype=np.float64)
+    if len(filled):
+        for k, price in enumerate(np.ascontiguousarray(prices(coded.dictionary.to_numpy(), model).T)):
+            out[filled, k] = np.add.reduceat(price[codes], offsets[filled])
     return out
 
 
