@@ -29,11 +29,11 @@ from catalogforge.llm.texts import LOWER, spread, text_bytes, text_slices
 UNKNOWN = "und"
 #: Bytes of context.
 ORDER = 4
-#: Each byte is one of this many symbols: the commonest bytes, one for all others, one for the border.
-SYMBOLS = 64
-SYMBOL_BITS = 6
+#: The border of a text is symbol 0, a byte of value ``b`` is symbol ``b + 1``.
+SYMBOLS = 257
+SYMBOL_BITS = 9
 #: The price of a byte that a language has never seen, besides its escapes.
-UNSEEN_BITS = 6
+UNSEEN_BITS = 8
 
 
 class Terms(NamedTuple):
@@ -53,7 +53,6 @@ class LanguageModel(NamedTuple):
     """Frozen statistics: the terms for each length of context, from none to ``ORDER``."""
 
     languages: list[str]
-    symbol_of: np.ndarray
     terms: list[Terms]
 
     @property
@@ -82,13 +81,13 @@ def _before(symbols: np.ndarray, offsets: np.ndarray, back: int) -> np.ndarray:
     return out
 
 
-def _windows(texts: pa.Array, symbol_of: np.ndarray) -> np.ndarray:
+def _windows(texts: pa.Array) -> np.ndarray:
     """Each byte with its context as one number: the byte lowest, the nearest context byte next."""
     data, offsets = text_bytes(texts)
-    symbols = symbol_of[data]
-    total = symbols.astype(np.int64)
+    symbols = LOWER[data].astype(np.int64) + 1
+    total = symbols.copy()
     for back in range(1, ORDER + 1):
-        total |= _before(symbols, offsets, back).astype(np.int64) << (SYMBOL_BITS * back)
+        total |= _before(symbols, offsets, back) << (SYMBOL_BITS * back)
     return total
 
 
@@ -108,24 +107,12 @@ def train_languages(docs: DataFrame, label: str = "lang", id_column: str = "doc_
     """Count the contexts in about ``per_language`` labelled texts of each language and freeze the prices."""
     sample = _sample(docs, id_column, label, per_language).select(F.col(label).alias("lang"), "text")
 
-    def bytes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            count = np.bincount(LOWER[text_bytes(batch.column("text"))[0]], minlength=256)
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(count)], ["byte", "n"])
-
-    common = sample.select("text").mapInArrow(bytes_of, "byte long, n long").groupBy("byte") \
-        .agg(F.sum("n").alias("n")).where("n > 0").orderBy(F.desc("n"), "byte").limit(SYMBOLS - 2).collect()
-    symbol_of = np.ones(256, np.uint8)
-    for place, row in enumerate(common):
-        symbol_of[row["byte"]] = place + 2
-    symbol_of = symbol_of[LOWER]
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             coded = batch.column("lang").dictionary_encode()
             for code, lang in enumerate(coded.dictionary.to_pylist()):
                 texts = batch.column("text").filter(pc.equal(coded.indices, code))
-                window, n = np.unique(_windows(texts, symbol_of), return_counts=True)
+                window, n = np.unique(_windows(texts), return_counts=True)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([lang] * len(n), pa.string()), pa.array(window), pa.array(n)], ["lang", "window", "n"])
 
@@ -133,11 +120,10 @@ def train_languages(docs: DataFrame, label: str = "lang", id_column: str = "doc_
         .agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(rows["lang"].unique().to_pylist())
     lang = pc.index_in(rows["lang"], pa.array(languages, pa.string())).to_numpy()
-    return freeze(languages, symbol_of, lang, rows["window"].to_numpy(), rows["n"].to_numpy())
+    return freeze(languages, lang, rows["window"].to_numpy(), rows["n"].to_numpy())
 
 
-def freeze(languages: list[str], symbol_of: np.ndarray, lang: np.ndarray, window: np.ndarray,
-           n: np.ndarray) -> LanguageModel:
+def freeze(languages: list[str], lang: np.ndarray, window: np.ndarray, n: np.ndarray) -> LanguageModel:
     """Work out the terms of every byte's price from window counts."""
     many, terms = len(languages), []
     shorter, before = np.zeros(0, np.int64), np.zeros(0)
@@ -162,7 +148,7 @@ def freeze(languages: list[str], symbol_of: np.ndarray, lang: np.ndarray, window
         terms.append(Terms(windows, np.append(first, len(every)), owner.astype(np.int32),
                            bits[order].astype(np.float32)))
         shorter, before = keys, price
-    return LanguageModel(list(languages), symbol_of, terms)
+    return LanguageModel(list(languages), terms)
 
 
 def prices(windows: np.ndarray, model: LanguageModel, depth: int = ORDER) -> np.ndarray:
@@ -184,7 +170,7 @@ def prices(windows: np.ndarray, model: LanguageModel, depth: int = ORDER) -> np.
 def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
     """Bits that each language needs for each text: a row per text."""
     _, offsets = text_bytes(texts)
-    coded = pa.array(_windows(texts, model.symbol_of)).dictionary_encode()
+    coded = pa.array(_windows(texts)).dictionary_encode()
     codes = coded.indices.to_numpy()
     out = np.zeros((len(texts), len(model.languages)))
     filled = np.flatnonzero(np.diff(offsets) > 0)
