@@ -13,8 +13,9 @@ once groups have grown together, a last round takes the sets along and compares
 remaining pair between different components where its members meet. Large buckets are
 compared in blocks, spread over many tasks.
 
-NULL, empty and wordless texts have no shingles and link to nothing. Rows with equal ids
-are one document to the result's joins. An empty table gives an empty result. Only the id
+NULL, empty and wordless texts have no shingles and link to nothing. Ids may be missing or
+shared by different texts: rows are told apart by id and text together, and only rows that
+repeat both are one document. An empty table gives an empty result. Only the id
 and text columns are read.
 """
 
@@ -25,7 +26,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogforge.operators.components import connected_components
@@ -95,12 +96,17 @@ def least_matches(threshold: float, miss: float, batch: int, length: int) -> lis
     return out
 
 
+def row_key(id_column: str = "doc_id") -> Column:
+    """A number for each pair of id and text."""
+    return F.xxhash64(F.col(id_column).cast("long"), "text")
+
+
 def _long_lists(values: np.ndarray, ends: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(values.view(np.int64)))
 
 
 def _band_keys(docs: DataFrame, size: int) -> DataFrame:
-    """``id, n_shingles``, two sums that tell sets apart, and a key for each band."""
+    """``id, doc_id, n_shingles``, two sums that tell sets apart, and a key for each band."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -115,11 +121,12 @@ def _band_keys(docs: DataFrame, size: int) -> DataFrame:
             for row in range(ROWS):
                 keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + bands[:, :, row])
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(np.diff(first)), *(pa.array(s.view(np.int64)) for s in sums),
+                [batch.column("id"), batch.column("doc_id"), pa.array(np.diff(first)), *(pa.array(s.view(np.int64)) for s in sums),
                  _long_lists(keys.ravel(), np.concatenate([[0], np.cumsum(filled * BANDS)]))],
-                ["id", "n_shingles", "sum_a", "sum_b", "bands"])
+                ["id", "doc_id", "n_shingles", "sum_a", "sum_b", "bands"])
 
-    return docs.mapInArrow(sign, "id long, n_shingles long, sum_a long, sum_b long, bands array<long>")
+    return docs.mapInArrow(
+        sign, "id long, doc_id long, n_shingles long, sum_a long, sum_b long, bands array<long>")
 
 
 def _sets(docs: DataFrame, size: int) -> DataFrame:
@@ -223,15 +230,18 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80, miss: float = 1e-5,
                     id_column: str = "doc_id") -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept``: one kept document per component.
+    """``doc_id, n_shingles, component_id, kept, row_key``: one kept document per component.
 
     Documents are linked when their sets share at least ``percent`` of their union. The
-    component is named by its smallest id, which is the one kept.
+    component is named by its smallest id, which is the one kept. ``row_key`` finds the row again.
     """
-    docs = docs.select(F.col(id_column).cast("long").alias("id"), "text")
+    docs = docs.select(row_key(id_column).alias("id"), F.col(id_column).cast("long").alias("doc_id"), "text")
     signed = staged(_band_keys(docs, shingle_words), "signed")
     same = ["n_shingles", "sum_a", "sum_b"]
-    classes = staged(signed.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("class")), "classes")
+    # Documents without an id come last.
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "id")
+    classes = staged(signed.where("n_shingles > 0").groupBy(*same)
+                     .agg(F.min("id").alias("class"), F.min(rank).alias("first")), "classes")
     distinct = signed.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"])
 
     banded = distinct.select("id", F.posexplode("bands").alias("band", "bucket"))
@@ -264,8 +274,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         component = sets.select("id").join(stars, "id", "left") \
             .select("id", F.coalesce("component", "id").alias("component"))
 
-    named = classes.join(component.select(F.col("id").alias("class"), "component"), "class", "left") \
-        .select(*same, F.coalesce("component", "class").alias("component"))
+    linked = staged(classes.join(component.select(F.col("id").alias("class"), "component"), "class")
+                    .select("class", "component", "first"), "linked")
+    heads = linked.groupBy("component").agg(F.min("first").alias("head"))
+    named = classes.join(linked.select("class", "component").join(heads, "component"), "class", "left") \
+        .select(*same, F.coalesce("head", "first").alias("head"))
     return signed.join(named, same, "left").select(
-        F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id"),
-        F.coalesce("component", "id").eqNullSafe(F.col("id")).alias("kept"))
+        "doc_id", "n_shingles", F.coalesce("head.doc_id", "doc_id").alias("component_id"),
+        F.coalesce(F.col("head.id") == F.col("id"), F.lit(True)).alias("kept"), F.col("id").alias("row_key"))

@@ -79,7 +79,7 @@ def identify_languages(spark: SparkSession, base: str) -> DataFrame:
 
 def find_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """The near-duplicate group of each document, on shingles of four words."""
-    return near_duplicates.near_duplicates(read_table(spark, base, "documents"), shingle_words=4)
+    return near_duplicates.near_duplicates(read_table(spark, base, "documents"), shingle_words=4).drop("row_key")
 
 
 def count_tokens(spark: SparkSession, base: str) -> DataFrame:

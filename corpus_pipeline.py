@@ -34,8 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Keep the document with the smallest id of each group; rows repeated in full stay once."""
-    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(staged(copies, "copies"), "doc_id", "left_anti") \
+    copies = near_duplicates.near_duplicates(docs).where("NOT kept").select("row_key")
+    return docs.join(staged(copies, "copies"), near_duplicates.row_key() == F.col("row_key"), "left_anti") \
         .select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 

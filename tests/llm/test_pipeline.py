@@ -29,3 +29,13 @@ def test_unlabelled_documents_stay(spark):
                                  "doc_id long, text string, lang string, source string, n_chars long")
     rows = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
     assert [(r["doc_id"], r["lang"]) for r in rows] == [(0, None), (1, None)]
+
+
+def test_copies_go_by_row_where_ids_are_shared_or_missing(spark):
+    first, second, other = (" ".join(f"{word}{i}" for i in range(60)) for word in ("a", "b", "c"))
+    rows = [(1, first), (7, f"{first} end"), (7, other), (None, second), (None, f"{second} end"), (None, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = [(r["doc_id"], r["text"].removesuffix(" end"))
+            for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (7, other), (None, second), (None, "")], key=str)
