@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalogforge.llm import (languages, leaks, line_rules, mixing, near_duplicates, quality_scores, tokens,
-                              toxicity, url_filters)
+from catalogforge.llm import (languages, leaks, line_rules, mixing, near_duplicates, ngram_join, quality_scores,
+                              ranked_search, tokens, toxicity, url_filters)
 from catalogforge.sources.staging import new_folder, staged
 from catalogforge.llm.url_filters import UrlRule
 from catalogforge.sources.tables import read_table
@@ -108,3 +108,13 @@ def find_benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("leaked_items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("leaked_items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def join_similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """How many documents each one shares nearly all runs of four words with, and its group."""
+    return ngram_join.ngram_join(read_table(spark, base, "documents"), shingle_words=4, percent=85)
+
+
+def search_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 best documents for each benchmark item."""
+    return ranked_search.ranked_search(read_table(spark, base, "documents"), read_table(spark, base, "benchmark"))
