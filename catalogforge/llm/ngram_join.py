@@ -7,9 +7,9 @@ if they share most of what either holds, so they meet early in any fixed order o
    that other sets have there too. Sets without them are similar to none and drop out.
 2. The others sort their n-grams rare first. N-grams that no other set has come foremost
    and match nothing; what remains of the prefix leads a set to its possible partners.
-3. Sets that share prefix n-grams, directly or in a chain, meet in one task. A chain too
-   large for that meets at each of its prefix n-grams instead, in blocks, where a pair is
-   taken up only at the first n-gram it shares. Every pair passes filters on its lengths,
+3. Sets that share prefix n-grams, directly or in a chain, meet in one task, or in blocks
+   of bounded size. A very long chain meets at each of its prefix n-grams instead, where a
+   pair is taken up only at the first n-gram it shares. Every pair passes filters on its lengths,
    on the place of its first shared n-gram and on what the rest can share at most; the
    pairs left are compared in full, once each.
 
@@ -36,8 +36,11 @@ from catalogforge.operators.components import connected_components
 from catalogforge.sources.staging import staged
 
 #: Most sets, and most n-grams in them, that meet in half a block.
-BLOCK_SETS = 512
+BLOCK_SETS = 1024
 BLOCK_NGRAMS = 2_000_000
+#: A chain of more parts than this meets at its prefix n-grams.
+MOST_PARTS = 32
+FILTER_WORDS = 1 << 20
 #: Parts of the n-grams by which the rests of two sets are compared.
 CELLS = 16
 #: One n-gram in so many is asked for in common before a set is looked at more closely.
@@ -174,26 +177,37 @@ def similar_pairs(block: pa.Table, percent: int) -> np.ndarray:
 
 def _meet(sets: DataFrame) -> DataFrame:
     """The sets at every ``place`` where they meet partners, in blocks of bounded size."""
-    prefixes = sets.select("id", F.explode(F.slice("ngrams", 1, F.col("prefix"))).alias("ngram"))
+    prefixes = sets.select("id", F.size("ngrams").alias("held"), F.explode(F.slice("ngrams", 1, F.col("prefix"))).alias("ngram"))
     least = prefixes.groupBy("ngram").agg(F.min("id").alias("least"))
     chains = connected_components(prefixes.join(least, "ngram").select(F.col("id").alias("a"), F.col("least").alias("b")))
-    chained = staged(sets.join(chains, "id"), "chained")
 
     def weight(places: DataFrame, key: str) -> DataFrame:
-        return places.groupBy(key).agg(F.ceil(F.greatest(
-            F.count("*") / BLOCK_SETS, F.sum(F.size("ngrams")) / BLOCK_NGRAMS)).cast("int").alias("parts"))
-
-    parts = staged(weight(chained, "component"), "chains")
-    small = chained.join(parts.where("parts = 1"), "component") \
-        .withColumns({"place": F.col("component"), "ngram": F.lit(None).cast("long")})
-    large = chained.join(parts.where("parts > 1").drop("parts"), "component") \
-        .withColumn("ngram", F.explode(F.slice("ngrams", 1, F.col("prefix"))))
-    large = large.join(weight(large, "ngram"), "ngram").withColumn("place", F.col("ngram"))
-    columns = ["place", "ngram", "parts", *sets.columns]
-    return small.select(*columns).union(large.select(*columns)) \
-        .withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")) \
+        return places.groupBy(key).agg(F.count("*").alias("sets"), F.ceil(F.greatest(
+            F.count("*") / BLOCK_SETS, F.sum("held") / BLOCK_NGRAMS)).cast("int").alias("parts")).where("sets > 1")
+
+    members = sets.select("id", F.size("ngrams").alias("held")).join(chains, "id")
+    members = staged(members.join(weight(members, "component"), "component"), "chains")
+    whole = members.where(F.col("parts") <= MOST_PARTS) \
+        .select("id", "parts", F.col("component").alias("place"), F.lit(None).cast("long").alias("ngram"))
+    apart = prefixes.join(members.where(F.col("parts") > MOST_PARTS).select("id"), "id")
+    apart = apart.join(weight(apart, "ngram"), "ngram").select("id", "parts", F.col("ngram").alias("place"), "ngram")
+    return whole.union(apart).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))) \
-        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}).drop("parts", "other")
+        .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")}) \
+        .drop("parts", "other").join(sets, "id")
+
+
+def _probable(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``, and a few others, without moving any.
+
+    The keys wanted are marked in a bitmap of at most ``FILTER_WORDS`` words. Where these are
+    too many for it, most rows pass, and the exact join behind has more to do.
+    """
+    word = F.pmod("row", F.lit(FILTER_WORDS)).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned("row", 58).cast("int"))
+    bitmap = wanted.select(word, bit.alias("bit")).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return rows.withColumn("word", word).join(F.broadcast(bitmap), "word").where(F.col("bits").bitwiseAND(bit) != 0) \
+        .select(*rows.columns)
 
 
 def ngram_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
@@ -213,7 +227,7 @@ def ngram_join(docs: DataFrame, shingle_words: int = 5, percent: int = 80, id_co
     close = staged(classes.drop("ngrams").join(common, "id")
                    .where(F.col("common") >= _expected(least_shared(F.col("n_shingles"), percent))), "close")
     # The row key finds the texts again; the sums make sure of the set.
-    texts = docs.join(close.select("row"), "row", "left_semi")
+    texts = _probable(docs, close).join(close.select("row"), "row")
     sets = staged(_ngram_sets(texts, shingle_words).dropDuplicates(SET)
                   .join(close.select(*SET, "id", "members"), SET).select("id", "members", "n_shingles", "ngrams"), "sets")
 
