@@ -17,7 +17,7 @@ from catalogforge.operators import views
 from catalogforge.plans import reports
 from catalogforge.sources import feed
 from catalogforge.sources.staging import new_folder
-from catalogforge.sources.tables import load_catalog, read_table, table_path
+from catalogforge.sources.tables import load_catalog, read_table, stream_path
 
 
 def _feed(spark: SparkSession, base: str) -> DataFrame:
@@ -529,7 +529,7 @@ def progress_stream(spark: SparkSession, base: str) -> DataFrame:
 
     out, ckpt = _stream_dirs(spark, "progress")
     schema = read_table(spark, base, "ingest_events").schema
-    q = progress.start_progress_stream(spark, table_path(base, "ingest_events"), out, ckpt, schema)
+    q = progress.start_progress_stream(spark, stream_path(base, "ingest_events"), out, ckpt, schema)
     q.awaitTermination()
     return progress.latest_progress(spark, out)
 
@@ -541,6 +541,6 @@ def ingest_feed_stream(spark: SparkSession, base: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, "ingest")
     schema = _feed(spark, base).schema
     q = stream_ingest.start_ingest_stream(
-        spark, table_path(base, "feed_responses"), out, ckpt, schema, load_catalog(spark, base))
+        spark, stream_path(base, "feed_responses"), out, ckpt, schema, load_catalog(spark, base))
     q.awaitTermination()
     return stream_ingest.latest_products(spark, out)

@@ -127,6 +127,31 @@ _MISC = r"(?>\s++|<!--.*?-->|<\?.*?\?>)*+"
 ONE_ROOT = (rf"(?s)\A\x{{FEFF}}?{_MISC}(?:<!DOCTYPE[^>]*>{_MISC})?<([^\s/>]++)"
             rf"(?>[^>]*?/>|[^>]*+>.*?</\1\s*+>){_MISC}\z")
 
+# What may hold tags that are none: comments, CDATA, processing instructions.
+_NO_TAGS = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+_QUOTED = r""""[^"]*+"|'[^']*+'"""
+_DOCTYPE = rf"\A[\s\x{{FEFF}}]*+<!DOCTYPE(?>{_QUOTED}|[^\[>\"'])*+(?>\[(?>{_QUOTED}|[^\]\"'])*+\]\s*+)?>"
+_TAG = rf"<(?>{_QUOTED}|[^>\"'])++>"
+
+
+def one_root(body: str | Column) -> Column:
+    """Whether one element holds all of a well-formed body; the parser stops at the end of the first.
+
+    Most roots end at the first closing tag of their name. Where that fails the depth of every
+    tag is followed: it must come back to zero once, at the last tag.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    bare = F.btrim(F.regexp_replace(F.regexp_replace(body, _NO_TAGS, ""), _DOCTYPE, ""), F.lit(" \t\r\n\ufeff"))
+
+    def follow(state: Column, tag: Column) -> Column:
+        depth = state["depth"] + F.when(tag.startswith("</"), -1).when(tag.endswith("/>"), 0).otherwise(1)
+        return F.struct(depth.alias("depth"), (state["ends"] + (depth == 0).cast("int")).alias("ends"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("ends"))
+    end = F.aggregate(F.regexp_extract_all(bare, F.lit(_TAG), F.lit(0)), start, follow)
+    return F.when(body.rlike(ONE_ROOT), True).otherwise(
+        bare.startswith("<") & bare.endswith(">") & (end["depth"] == 0) & (end["ends"] == 1))
+
 
 def shred_responses(responses: DataFrame,
                     record_path: tuple[str, str] = ("resultados", "ficha"),
@@ -146,7 +171,7 @@ def shred_responses(responses: DataFrame,
                                                     _XML_OPTIONS))
     extra = ["body"] if keep_body else []
     staged = responses.select(*RESPONSE_COLUMNS, *extra, blank.alias("_blank"), parsed.alias("_x"),
-                              F.col("body").rlike(ONE_ROOT).alias("_whole"))
+                              F.when(ok_status, one_root("body")).alias("_whole"))
     reason = (F.when(~(F.col("status") == 200) | F.col("status").isNull(), F.lit("status"))
               .when(F.col("_blank"), F.lit("empty"))
               .when(F.col("_x._corrupt_record").isNotNull() | F.col("_x").isNull() | ~F.col("_whole"),

@@ -26,6 +26,11 @@ def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
+def stream_path(base: str, name: str) -> str:
+    """A pattern that only the table matches: a stream takes a single file by pattern, not by path."""
+    return os.path.join(base, f"{name}.parque[t]")
+
+
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Scan one table; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base, name))

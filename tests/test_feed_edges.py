@@ -120,13 +120,16 @@ def many_files(spark, small, tmp_path_factory):
     return base
 
 
-def test_streams_equal_their_batch_jobs(spark, many_files):
+@pytest.mark.parametrize("layout", ["small", "many_files"])
+def test_streams_equal_their_batch_jobs(spark, request, layout):
+    base = request.getfixturevalue(layout)  # tables as single files, then as folders
+
     def rows(df):
         return Counter(tuple(r[c] for c in sorted(df.columns)) for r in df.collect())
 
-    assert rows(jobs.ingest_feed_stream(spark, many_files)) == rows(jobs.ingest_feed(spark, many_files))
-    progress = {r["strategy"]: r["items"] for r in jobs.progress_stream(spark, many_files).collect()}
-    events = spark.read.parquet(os.path.join(many_files, "ingest_events.parquet")).collect()
+    assert rows(jobs.ingest_feed_stream(spark, base)) == rows(jobs.ingest_feed(spark, base))
+    progress = {r["strategy"]: r["items"] for r in jobs.progress_stream(spark, base).collect()}
+    events = spark.read.parquet(os.path.join(base, "ingest_events.parquet")).collect()
     assert sum(progress.values()) == sum(e["items"] or 0 for e in events)
 
 
@@ -150,3 +153,25 @@ def test_each_body_is_parsed_once(spark, small, job):
     plan = getattr(jobs, job)(spark, small)._jdf.queryExecution().optimizedPlan().toString()
     # Replayed and other responses are two scans that meet before the parse.
     assert plan.count("from_xml(") == 1
+
+
+RECORD = "<resultados><ficha><id>7</id><nombre>Tuerca</nombre></ficha></resultados>"
+
+
+@pytest.mark.parametrize("body, whole", [
+    (f"<r>{RECORD}<r>1</r></r>", True),  # the root's name again inside
+    (f"<resultados>{RECORD}</resultados>", True),
+    (f"<r>{RECORD}<!-- </r> --></r>", True),
+    (f"<r>{RECORD}<x><![CDATA[</r>]]></x></r>", True),
+    (f"<!DOCTYPE r [<!ELEMENT r ANY> <!ENTITY a ']>'>]>\n<r a='>'>{RECORD}</r>\n", True),
+    (f"<r>{RECORD}<r/></r> <!-- end -->", True),
+    (f"<r>{RECORD}</r> rest", False),
+    (f"<r>{RECORD}</r><r></r>", False),
+    (f"<r>{RECORD}<r>1</r></r><r/>", False),
+    (f"<r>{RECORD}<r></r>", False),
+])
+def test_a_body_is_one_whole_element(spark, body, whole):
+    responses = spark.createDataFrame([(1, "run", "terms", "tuerca", 200, body, dt.datetime(2030, 1, 1))],
+                                      "response_seq long, run_id string, strategy string, term string, status int, "
+                                      "body string, fetched_at timestamp")
+    assert [r["reason"] for r in feed.shred_responses(responses).collect()] == [None if whole else "malformed"]
