@@ -22,7 +22,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from catalogforge.llm.texts import LOWER, spread, text_bytes, text_slices
 
@@ -183,13 +182,15 @@ def code_lengths(texts: pa.Array, model: LanguageModel) -> np.ndarray:
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score``, the share of the winner if all languages are equally likely."""
     kept = [c for c in docs.columns if c.lower() not in ("lang_pred", "score")]
-    docs = docs.select(*kept)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # Only texts go to Python, and only the answers come back.
+    @F.arrow_udf("lang_pred string, score double")
+    def answer(column: pa.Array) -> pa.Array:
         known = shared.value
         names = np.array([*known.languages, UNKNOWN], object)
-        for batch in text_slices(batches, max_bytes=1 << 20):
+        winners, scores = [np.zeros(0, object)], [np.zeros(0)]
+        for batch in text_slices([pa.RecordBatch.from_arrays([column], ["text"])], max_bytes=1 << 20):
             texts = batch.column("text")
             lettered = pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False).to_numpy(zero_copy_only=False)
             best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
@@ -198,9 +199,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 lead = np.exp2(np.maximum(lengths.min(axis=1, keepdims=True) - lengths, -1000))
                 best = np.where(lettered, lengths.argmin(axis=1), best)
                 score = np.where(lettered, 1 / lead.sum(axis=1), 0.0)
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in kept), pa.array(names[best], pa.string()), pa.array(score)],
-                [*kept, "lang_pred", "score"])
+            winners.append(names[best])
+            scores.append(score)
+        return pa.StructArray.from_arrays(
+            [pa.array(np.concatenate(winners), pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
-    return docs.mapInArrow(score, StructType([*docs.schema.fields, *StructType.fromDDL(
-        "lang_pred string, score double").fields]))
+    return docs.select(*kept, answer("text").alias("_answer")).select(*kept, "_answer.lang_pred", "_answer.score")
