@@ -16,7 +16,7 @@ from catalogforge.operators import records as rec
 from catalogforge.operators import views
 from catalogforge.plans import reports
 from catalogforge.sources import feed
-from catalogforge.sources.staging import new_folder
+from catalogforge.sources.staging import new_folder, staged
 from catalogforge.sources.tables import load_catalog, read_table, stream_path
 
 
@@ -297,18 +297,25 @@ def _search_inputs(spark: SparkSession, base: str):
             read_table(spark, base, "cat_brands"), read_table(spark, base, "cat_families"))
 
 
-def match_substring(spark: SparkSession, base: str) -> DataFrame:
+def _index(spark: SparkSession, root: str | None):
+    """The stored index under ``root`` for searches to read; without one they look at the texts themselves."""
+    from catalogforge.operators import search_index
+
+    return search_index.open_index(spark, root) if root else None
+
+
+def match_substring(spark: SparkSession, base: str, index_root: str | None = None) -> DataFrame:
     from catalogforge.operators import search
 
     req, prod, brands, _ = _search_inputs(spark, base)
-    return search.match_substring(req, prod, brands)
+    return search.match_substring(req, prod, brands, _index(spark, index_root))
 
 
-def score_similarity(spark: SparkSession, base: str) -> DataFrame:
+def score_similarity(spark: SparkSession, base: str, index_root: str | None = None) -> DataFrame:
     from catalogforge.operators import search
 
     req, prod, brands, _ = _search_inputs(spark, base)
-    return search.score_similarity(req, prod, brands)
+    return search.score_similarity(req, prod, brands, _index(spark, index_root))
 
 
 def trigram_postings(spark: SparkSession, base: str) -> DataFrame:
@@ -318,6 +325,34 @@ def trigram_postings(spark: SparkSession, base: str) -> DataFrame:
     return search.ngram_postings(search.search_view(prod, brands), 3)
 
 
+def update_search_index(spark: SparkSession, base: str, index_root: str | None = None) -> DataFrame:
+    """Ingest the feed and bring the stored index along; how many products hold each run of three characters.
+
+    The index under ``index_root`` (a new one by default) is first brought in step with the
+    stored products. New products have no lasting ids yet, so products show their source id.
+    """
+    import datetime as dt
+
+    from catalogforge.operators import search, search_index
+    from catalogforge.plans import ingest
+
+    root = index_root or new_folder(spark, "search-index")
+    catalog, parts = _catalog_and_parts(spark, base)
+    search_index.update_index(search.search_view(catalog.products, catalog.brands), root)
+    merged = staged(ingest.products_with_ids(catalog, parts, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)), "merged")
+    live = search_index.update_index(merged, root).live().where(F.length("gram") == 3)
+    return live.join(merged.select("product_id", "source_id"), "product_id") \
+        .groupBy("gram", "field", "source_id").agg(F.count("*").alias("products"))
+
+
+def search_fuzzy(spark: SparkSession, base: str, threshold: float = 0.3) -> DataFrame:
+    """Products that resemble each search request, misspelt ones included."""
+    from catalogforge.operators import fuzzy_search
+
+    req, prod, brands, _ = _search_inputs(spark, base)
+    return fuzzy_search.search_fuzzy(req, prod, brands, threshold)
+
+
 def lexeme_postings(spark: SparkSession, base: str) -> DataFrame:
     from catalogforge.operators import search
 
@@ -331,10 +366,10 @@ def match_fulltext(spark: SparkSession, base: str) -> DataFrame:
     return search.match_fulltext(req, prod)
 
 
-def search_batch(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
+def search_batch(spark: SparkSession, base: str, limit: int = 30, index_root: str | None = None) -> DataFrame:
     from catalogforge.operators import search
 
-    return search.search_batch(*_search_inputs(spark, base), limit=limit)
+    return search.search_batch(*_search_inputs(spark, base), limit=limit, index=_index(spark, index_root))
 
 
 def search_counts(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
@@ -345,10 +380,10 @@ def search_counts(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
     return search.returned_counts(search.search_batch(*inputs, limit=limit), inputs[0])
 
 
-def search_ranked(spark: SparkSession, base: str, limit: int = 30) -> DataFrame:
+def search_ranked(spark: SparkSession, base: str, limit: int = 30, index_root: str | None = None) -> DataFrame:
     from catalogforge.operators import search
 
-    return search.search_ranked(*_search_inputs(spark, base), limit=limit)
+    return search.search_ranked(*_search_inputs(spark, base), limit=limit, index=_index(spark, index_root))
 
 
 # --- barcode backfill -----------------------------------------------------------------
@@ -506,6 +541,13 @@ def group_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return feed_reviews.group_duplicates(feed.accepted_records(_feed(spark, base)))
 
 
+def vanished_products(spark: SparkSession, base: str) -> DataFrame:
+    """Products that the feed used to return but no longer does."""
+    from catalogforge.plans import feed_reviews
+
+    return feed_reviews.vanished_products(_feed(spark, base), read_table(spark, base, "cat_products"))
+
+
 def repair_summary(spark: SparkSession, base: str, scan_all: bool = False) -> DataFrame:
     from catalogforge.plans import maintenance
 

@@ -20,9 +20,11 @@ from catalogforge.functions.text import blank_to_null
 from catalogforge.operators import merge as mg
 from catalogforge.operators import records as rec
 from catalogforge.operators.ranking import global_rank
+from catalogforge.operators.search import search_view
+from catalogforge.operators.search_index import update_index
 from catalogforge.session import cut_lineage
 from catalogforge.sources import feed
-from catalogforge.sources.tables import Catalog, save_catalog, save_table
+from catalogforge.sources.tables import Catalog, read_table, save_catalog, save_table
 
 
 @dataclass(frozen=True)
@@ -241,17 +243,22 @@ def _with_row_ids(rows: DataFrame, stored: DataFrame | None, id_col: str, value:
 
 
 def run_ingest(catalog: Catalog | None, responses: DataFrame, out_dir: str, source: str = "feed",
-               run_ts: dt.datetime | None = None, log: DataFrame | None = None) -> dict:
+               run_ts: dt.datetime | None = None, log: DataFrame | None = None,
+               index_root: str | None = None) -> dict:
     """Ingest and write the new snapshot, its quarantine and the ingest log to ``out_dir``.
 
     The log gets a row for every crawl run: its source, the records written, and when
-    loading began and ended. Rows of ``log``, that of the snapshot before, are kept.
+    loading began and ended. Rows of ``log``, that of the snapshot before, are kept. The
+    search index under ``index_root``, if given, follows the new snapshot.
     """
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     parts = parse_feed(responses, persist=True)
     new_catalog, _ = ingest_catalog(catalog, parts, run_ts or started)
     save_catalog(new_catalog, out_dir)
     save_table(parts.rejects, out_dir, "feed_rejects")
+    if index_root:
+        products, brands = (read_table(parts.rejects.sparkSession, out_dir, t) for t in ("cat_products", "cat_brands"))
+        update_index(search_view(products, brands), index_root)
     finished = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     rows = parts.runs.select("run_id", F.lit(source).alias("source"), "items",
                              F.lit(started).cast("timestamp").alias("started_at"),
