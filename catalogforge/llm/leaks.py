@@ -25,12 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from catalogforge.functions.text import strip_ws
 from catalogforge.llm.phrase_index import PhraseIndex
 from catalogforge.llm.texts import ALNUM, LOWER, spread, split_words, text_slices, word_hashes
 
 WINDOW_WORDS = 10
 BLOCK_CHARS = 16_000_000
-SHARD_BYTES = 3 << 20
+SHARD_BYTES = 1 << 20
 
 LEAK_FIELDS = ("n_words long, n_hit long, leaked_items array<string>, "
                "leaked_spans array<struct<start: int, stop: int>>")
@@ -145,16 +146,8 @@ def mark_leaks(docs: DataFrame, items: DataFrame, item_id: str = "item_id", size
 
 def cut_leaks(marked: DataFrame) -> DataFrame:
     """Take the leaked spans out of ``text``; each leaves a single space."""
-
-    @F.arrow_udf("string")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        out = texts.to_pylist()
-        for row, found in enumerate(spans.to_pylist()):
-            if found:
-                data = out[row].encode()
-                ends = [0, *(s["stop"] for s in found)]
-                starts = [*(s["start"] for s in found), len(data)]
-                out[row] = b" ".join(data[a:b] for a, b in zip(ends, starts)).decode().strip()
-        return pa.array(out, pa.string())
-
-    return marked.withColumn("text", cut("text", "leaked_spans"))
+    data, spans = F.encode("text", "UTF-8"), F.col("leaked_spans")
+    starts = F.array_append(spans["start"], F.length(data))
+    ends = F.array_prepend(spans["stop"], F.lit(0))
+    left = F.zip_with(ends, starts, lambda a, b: F.decode(F.substring(data, a + 1, b - a), "UTF-8"))
+    return marked.withColumn("text", F.when(F.size(spans) > 0, strip_ws(F.array_join(left, " "))).otherwise(F.col("text")))

@@ -14,7 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+#: Text handled at once. More takes longer a byte, and its arrays no longer fit small workers.
+SLICE_BYTES = 1 << 20
 
 _BYTES = np.arange(256, dtype=np.uint8)
 #: Bytes of words between white space (space and the five control characters).
