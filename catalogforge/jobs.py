@@ -219,6 +219,13 @@ def preview_ingest(spark: SparkSession, base: str) -> DataFrame:
     return ingest.preview_ingest(*_catalog_and_parts(spark, base))
 
 
+def reconcile_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """What replacing the stored catalog by one rebuilt from the feed history would change."""
+    from catalogforge.plans import comparison, ingest
+
+    return comparison.reconcile_catalog(load_catalog(spark, base), ingest.parse_feed(_feed(spark, base), persist=True))
+
+
 def ingest_log(spark: SparkSession, base: str) -> DataFrame:
     """Ingest the feed into a new snapshot and return the log written with it."""
     from catalogforge.plans import ingest
@@ -586,3 +593,15 @@ def ingest_feed_stream(spark: SparkSession, base: str) -> DataFrame:
         spark, stream_path(base, "feed_responses"), out, ckpt, schema, load_catalog(spark, base))
     q.awaitTermination()
     return stream_ingest.latest_products(spark, out)
+
+
+def ingest_catalog_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Run the catalog stream over the landed responses until caught up; return the rows of its tables."""
+    from catalogforge.plans import comparison
+    from catalogforge.streaming import catalog as stream_catalog
+
+    out, ckpt = _stream_dirs(spark, "catalog")
+    q = stream_catalog.start_catalog_stream(
+        spark, stream_path(base, "feed_responses"), out, ckpt, _feed(spark, base).schema, load_catalog(spark, base))
+    q.awaitTermination()
+    return comparison.table_rows(stream_catalog.latest_tables(spark, out))

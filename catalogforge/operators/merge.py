@@ -95,6 +95,27 @@ def stored_products_named(products: DataFrame, brands: DataFrame, families: Data
     return products.join(b, "brand_id", "left").join(f, "family_id", "left")
 
 
+def product_sightings(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
+    """Stored and fed product rows with their order, as ``merge_products`` merges them."""
+    fed_rows = fed.select(
+        "source_id", "name", *PRODUCT_FIELDS,
+        F.lit(None).cast("bigint").alias("product_id"),
+        F.lit(None).cast("timestamp").alias("created_at"),
+        F.struct(F.when(F.col("source_id").isNull(), F.col("response_seq")).alias("seq"),
+                 F.when(F.col("source_id").isNull(), F.col("record_pos")).alias("pos"))
+        .alias("_own"),
+        F.struct(F.col("response_seq").alias("seq"), F.col("record_pos").alias("pos")).alias("_first"),
+        record_order().alias("_ord"))
+    if stored is None:
+        return fed_rows
+    return stored.select(
+        "source_id", "name", *PRODUCT_FIELDS, "product_id", "created_at",
+        F.struct(F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("int").alias("pos"))
+        .alias("_own"),
+        F.lit(None).cast("struct<seq:bigint,pos:int>").alias("_first"),
+        stored_order(seq=F.col("product_id")).alias("_ord")).unionByName(fed_rows)
+
+
 def merge_products(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
     """Merge fed product rows into stored ones by source id.
 
@@ -106,24 +127,7 @@ def merge_products(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
     product). Returns the merged products with ``product_id``/``created_at`` of
     stored ones, the first fed position and ``is_new``.
     """
-    fed_rows = fed.select(
-        "source_id", "name", *PRODUCT_FIELDS,
-        F.lit(None).cast("bigint").alias("product_id"),
-        F.lit(None).cast("timestamp").alias("created_at"),
-        F.struct(F.when(F.col("source_id").isNull(), F.col("response_seq")).alias("seq"),
-                 F.when(F.col("source_id").isNull(), F.col("record_pos")).alias("pos"))
-        .alias("_own"),
-        F.struct(F.col("response_seq").alias("seq"), F.col("record_pos").alias("pos")).alias("_first"),
-        record_order().alias("_ord"))
-    rows = fed_rows
-    if stored is not None:
-        stored_rows = stored.select(
-            "source_id", "name", *PRODUCT_FIELDS, "product_id", "created_at",
-            F.struct(F.lit(None).cast("bigint").alias("seq"), F.lit(None).cast("int").alias("pos"))
-            .alias("_own"),
-            F.lit(None).cast("struct<seq:bigint,pos:int>").alias("_first"),
-            stored_order(seq=F.col("product_id")).alias("_ord"))
-        rows = stored_rows.unionByName(rows)
+    rows = product_sightings(stored, fed)
     # The key: source id, else the stored product id, else the record's position.
     key = F.struct(F.col("source_id").alias("s"),
                    F.when(F.col("source_id").isNull(), F.col("product_id")).alias("p"),
@@ -145,11 +149,8 @@ def merge_products(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
 
 # --- brands, families, categories -------------------------------------------------
 
-def merge_brands(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
-    """Upsert brands by exact name; the latest non-NULL logo wins.
-
-    ``fed`` has ``response_seq, record_pos, brand, logo_url``.
-    """
+def brand_sightings(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
+    """Stored and fed brands with their order. ``fed`` has ``response_seq, record_pos, brand, logo_url``."""
     rows = fed.where(F.col("brand").isNotNull()).select(
         F.col("brand").alias("name"), "logo_url", F.lit(None).cast("bigint").alias("source_id"),
         F.lit(None).cast("bigint").alias("brand_id"), F.lit(None).cast("timestamp").alias("created_at"),
@@ -157,7 +158,12 @@ def merge_brands(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
     if stored is not None:
         rows = stored.select("name", "logo_url", "source_id", "brand_id", "created_at",
                              stored_order(seq=F.col("brand_id")).alias("_ord")).unionByName(rows)
-    return rows.groupBy("name").agg(
+    return rows
+
+
+def merge_brands(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
+    """Upsert brands by exact name; the latest non-NULL logo wins."""
+    return brand_sightings(stored, fed).groupBy("name").agg(
         latest_non_null("logo_url").alias("logo_url"),
         F.max("source_id").alias("source_id"),
         F.max("brand_id").alias("brand_id"),
@@ -167,13 +173,9 @@ def merge_brands(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
     ).withColumn("is_new", F.col("brand_id").isNull())
 
 
-def merge_families(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
-    """Upsert the two-level family table; names share one namespace.
-
-    Each record upserts its family (no parent), then its subfamily under it. The
-    latest non-NULL parent wins and a NULL never clears it. ``fed`` has
-    ``response_seq, record_pos, family_parent, family_leaf`` (already cleaned).
-    """
+def family_sightings(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
+    """Stored and fed families of both levels with their order. ``fed`` has
+    ``response_seq, record_pos, family_parent, family_leaf`` (already cleaned)."""
     fam = fed.where(F.col("family_parent").isNotNull()).select(
         F.col("family_parent").alias("name"), F.lit(None).cast("string").alias("parent_name"),
         record_order(F.lit(0).alias("step")).alias("_ord"))
@@ -188,7 +190,16 @@ def merge_families(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
             "name", "parent_name", stored_order(F.lit(0).alias("step"), seq=F.col("family_id")).alias("_ord"),
             "family_id", "created_at")
         rows = st.unionByName(rows)
-    return rows.groupBy("name").agg(
+    return rows
+
+
+def merge_families(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
+    """Upsert the two-level family table; names share one namespace.
+
+    Each record upserts its family (no parent), then its subfamily under it. The
+    latest non-NULL parent wins and a NULL never clears it.
+    """
+    return family_sightings(stored, fed).groupBy("name").agg(
         latest_non_null("parent_name").alias("parent_name"),
         F.max("family_id").alias("family_id"),
         F.max("created_at").alias("created_at"),
@@ -196,9 +207,8 @@ def merge_families(stored: DataFrame | None, fed: DataFrame) -> DataFrame:
     ).withColumn("is_new", F.col("family_id").isNull())
 
 
-def merge_categories(stored: DataFrame | None, steps: DataFrame) -> DataFrame:
-    """Upsert category steps by code: name and level from the latest step, parent the
-    latest non-NULL one. ``steps`` is ``feed_category_paths``."""
+def category_sightings(stored: DataFrame | None, steps: DataFrame) -> DataFrame:
+    """Stored and fed categories with their order. ``steps`` is ``feed_category_paths``."""
     rows = steps.select(F.col("aecoc_code"), "name", "level", "parent_code",
                         record_order(F.col("step_pos").alias("step")).alias("_ord"),
                         F.lit(None).cast("bigint").alias("category_id"),
@@ -211,7 +221,13 @@ def merge_categories(stored: DataFrame | None, steps: DataFrame) -> DataFrame:
             stored_order(F.lit(0).alias("step"), seq=F.col("category_id")).alias("_ord"), "category_id",
             "created_at")
         rows = st.unionByName(rows)
-    return rows.groupBy("aecoc_code").agg(
+    return rows
+
+
+def merge_categories(stored: DataFrame | None, steps: DataFrame) -> DataFrame:
+    """Upsert category steps by code: name and level from the latest step, parent the
+    latest non-NULL one."""
+    return category_sightings(stored, steps).groupBy("aecoc_code").agg(
         latest("name").alias("name"), latest("level").alias("level"),
         latest_non_null("parent_code").alias("parent_code"),
         F.max("category_id").alias("category_id"),
@@ -251,15 +267,9 @@ def _is_last_choice() -> Column:
     return F.coalesce(F.col("_chosen") == last, F.lit(False))
 
 
-def merge_images(stored_images: DataFrame | None, products: DataFrame | None,
-                 records: DataFrame) -> DataFrame:
-    """One image row per (source_id, url); primary exactly when it is the product's
-    merged main image.
-
-    Every record names its main image, so the latest one is found among the rows
-    themselves and the merged products are not needed. A main image that no image row
-    lists (``listed``) takes part in that choice only.
-    """
+def image_sightings(stored_images: DataFrame | None, products: DataFrame | None,
+                    records: DataFrame) -> DataFrame:
+    """Stored and fed images; ``_chosen`` is when the product took the image as its main one."""
     rows = rec.feed_images(rec.with_source_id(records), "source_id").select(
         "source_id", "url", F.when(F.col("is_primary"), record_order()).alias("_chosen"),
         F.lit(True).alias("listed"))
@@ -268,19 +278,31 @@ def merge_images(stored_images: DataFrame | None, products: DataFrame | None,
         chosen = _stored_choices(products, "image_url").select(
             "source_id", F.col("value").alias("url"), "_chosen", F.lit(False).alias("listed"))
         rows = rows.unionByName(chosen).unionByName(listed, allowMissingColumns=True)
-    merged = rows.groupBy("source_id", "url").agg(F.max("_chosen").alias("_chosen"), F.bool_or("listed").alias("listed"))
-    return merged.withColumn("is_primary", _is_last_choice()).where("listed").select("source_id", "url", "is_primary")
+    return rows
 
 
-def merge_product_eans(stored_eans: DataFrame | None, products: DataFrame | None,
-                       records: DataFrame) -> DataFrame:
-    """Upsert variant barcodes by (source_id, ean) with their packaging.
+def merge_images(stored_images: DataFrame | None, products: DataFrame | None,
+                 records: DataFrame) -> DataFrame:
+    """One image row per (source_id, url); primary exactly when it is the product's
+    merged main image.
 
-    Packaging and quantity keep the latest non-NULL value; once primary, always
-    primary. A fed barcode is primary when it equals the product's merged barcode,
-    which is the latest that a record offers first: each record adds that code as one
-    more row, which takes part in this choice only.
+    Every record names its main image, so the latest one is found among the rows
+    themselves and the merged products are not needed. A main image that no image row
+    lists (``listed``) takes part in that choice only.
     """
+    return finish_images(image_sightings(stored_images, products, records).groupBy("source_id", "url").agg(
+        F.max("_chosen").alias("_chosen"), F.bool_or("listed").alias("listed")))
+
+
+def finish_images(merged: DataFrame) -> DataFrame:
+    """The image table of rows merged by product and URL."""
+    return merged.withColumn("is_primary", _is_last_choice()).where("listed").select("source_id", "url", "is_primary")
+
+
+def ean_sightings(stored_eans: DataFrame | None, products: DataFrame | None,
+                  records: DataFrame) -> DataFrame:
+    """Stored and fed barcodes with their order; each record adds the code it offers first
+    as one more row, for the choice of the product's own barcode only."""
     none = F.lit(None).cast("string")
     variants = F.transform("variants", lambda v, i: F.struct(i.alias("pos"), v.alias("v"), none.alias("best")))
     offered = F.struct(F.lit(-1).alias("pos"), F.lit(None).cast(feed.FLAT_VARIANT).alias("v"),
@@ -304,11 +326,26 @@ def merge_product_eans(stored_eans: DataFrame | None, products: DataFrame | None
             F.coalesce("is_primary", F.lit(False)).alias("is_primary"), F.lit(True).alias("listed"))
         chosen = _stored_choices(products, "ean").withColumnRenamed("value", "ean")
         rows = rows.unionByName(stored, allowMissingColumns=True).unionByName(chosen, allowMissingColumns=True)
-    merged = rows.groupBy("source_id", "ean").agg(
+    return rows
+
+
+def merge_product_eans(stored_eans: DataFrame | None, products: DataFrame | None,
+                       records: DataFrame) -> DataFrame:
+    """Upsert variant barcodes by (source_id, ean) with their packaging.
+
+    Packaging and quantity keep the latest non-NULL value; once primary, always
+    primary. A fed barcode is primary when it equals the product's merged barcode,
+    which is the latest that a record offers first.
+    """
+    return finish_eans(ean_sightings(stored_eans, products, records).groupBy("source_id", "ean").agg(
         latest_non_null("packaging_type").alias("packaging_type"),
         latest_non_null("quantity").alias("quantity"),
         F.max("_chosen").alias("_chosen"),
-        *[F.coalesce(F.bool_or(c), F.lit(False)).alias(c) for c in ("fed", "listed", "is_primary")])
-    primary = F.col("is_primary") | (F.col("fed") & _is_last_choice())
-    return merged.withColumn("is_primary", primary).where("listed").select(
+        *[F.bool_or(c).alias(c) for c in ("fed", "listed", "is_primary")]))
+
+
+def finish_eans(merged: DataFrame) -> DataFrame:
+    """The barcode table of rows merged by product and barcode."""
+    fed, listed, kept = (F.coalesce(c, F.lit(False)) for c in ("fed", "listed", "is_primary"))
+    return merged.withColumn("is_primary", kept | (fed & _is_last_choice())).where(listed).select(
         "source_id", "ean", "packaging_type", "quantity", "is_primary")
