@@ -555,6 +555,13 @@ def vanished_products(spark: SparkSession, base: str) -> DataFrame:
     return feed_reviews.vanished_products(_feed(spark, base), read_table(spark, base, "cat_products"))
 
 
+def plan_recrawl(spark: SparkSession, base: str) -> DataFrame:
+    """The few search keys that together return every product known from the feed."""
+    from catalogforge.plans import recrawl
+
+    return recrawl.plan_recrawl(_feed(spark, base))
+
+
 def repair_summary(spark: SparkSession, base: str, scan_all: bool = False) -> DataFrame:
     from catalogforge.plans import maintenance
 
