@@ -18,6 +18,8 @@ from catalogforge.sources.tables import read_table
 STOP_ID = 2
 SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
 MOST_REPEATS = 3.0
+#: Context lengths of common models, in tokens.
+CONTEXT_LIMITS = [2 ** n for n in range(9, 21)]
 
 URL_RULES = [
     UrlRule("allow", "org", "/"),
@@ -85,7 +87,7 @@ def find_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
 def count_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Documents and tokens that fit each context limit."""
     return tokens.length_report(tokens.length_histogram(
-        read_table(spark, base, "documents"), tokens.default_tokenizer()))
+        read_table(spark, base, "documents"), tokens.default_tokenizer()), CONTEXT_LIMITS)
 
 
 def apply_line_rules(spark: SparkSession, base: str) -> DataFrame:

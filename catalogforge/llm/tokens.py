@@ -19,7 +19,7 @@ from __future__ import annotations
 import itertools
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -242,22 +242,26 @@ def length_histogram(docs: DataFrame, tokenizer: str) -> DataFrame:
         .groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
 
 
-def length_report(histogram: DataFrame) -> DataFrame:
-    """Answers for every context limit that some document reaches exactly.
+def length_report(histogram: DataFrame, limits: Iterable[int] = ()) -> DataFrame:
+    """Answers for every context limit that some document reaches exactly, and for any other in ``limits``.
 
     ``docs_longer`` and ``tokens_longer`` count what is longer than the limit,
     ``tokens_kept`` is the corpus total when texts are cut there, ``docs_share`` the
-    share of documents that fit, so the q-quantile is the first limit reaching q. The
-    window sees one row per distinct length, not per document.
+    share of documents that fit, so the q-quantile is the first limit reaching q. A limit
+    that no document reaches exactly has ``n_docs`` 0. Without documents there are no rows.
+    The window sees one row per distinct length or limit, not per document.
     """
     after = Window.orderBy(F.desc("n_tokens")).rowsBetween(Window.unboundedPreceding, -1)
     everywhere = Window.orderBy(F.desc("n_tokens")).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing)
+    asked = histogram.sparkSession.createDataFrame([(int(n), 0) for n in limits], "n_tokens long, n_docs long")
+    lengths = histogram.union(asked).groupBy("n_tokens").agg(F.sum("n_docs").alias("n_docs"))
     tokens = F.col("n_tokens") * F.col("n_docs")
     longer = F.coalesce(F.sum("n_docs").over(after), F.lit(0))
     tokens_longer = F.coalesce(F.sum(tokens).over(after), F.lit(0))
-    return histogram.select(
+    docs = F.sum("n_docs").over(everywhere)
+    return lengths.withColumn("_docs", docs).select(
         F.col("n_tokens").alias("context_limit"), "n_docs", longer.alias("docs_longer"),
         tokens_longer.alias("tokens_longer"),
         (F.sum(tokens).over(everywhere) - tokens_longer + longer * F.col("n_tokens")).alias("tokens_kept"),
-        (1 - longer / F.sum("n_docs").over(everywhere)).alias("docs_share"))
+        (1 - longer / F.nullif("_docs", F.lit(0))).alias("docs_share")).where("docs_share IS NOT NULL")

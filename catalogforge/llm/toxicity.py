@@ -5,8 +5,9 @@ from unlabelled text and corrected by the share of toxic text expected in it (th
 prior). Fitted too well, that corrected risk would turn negative; the non-negative
 estimator steps back whenever it does.
 
-The classifier is a logistic regression on which words a text holds, among those that are
-telling in the examples. NULL and wordless texts get the score of a text without telling
+The classifier is a logistic regression on which words and beginnings of words a text holds,
+among all that are telling in the examples. Beginnings recognise the inflected forms of a
+word that the examples lack. NULL and wordless texts get the score of a text without telling
 words. Without toxic examples every score is 0. Repeated documents get equal scores.
 """
 
@@ -22,6 +23,9 @@ from pyspark.sql import functions as F
 
 from catalogforge.llm.texts import ALNUM, LOWER, split_words, text_slices, word_hashes
 
+#: Lengths of the beginnings taken from longer words, in bytes.
+BEGINNINGS = (4, 6)
+
 
 class ToxicityModel(NamedTuple):
     """Hashes of the telling words in ascending order, their weights, and the bias."""
@@ -32,14 +36,29 @@ class ToxicityModel(NamedTuple):
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is toxic."""
-        words = split_words(texts, ALNUM, LOWER)
-        place = word_places(word_hashes(words), self.words)
-        text = np.searchsorted(words.first, np.flatnonzero(place >= 0), "right") - 1
-        held = np.unique(np.stack([text, place[place >= 0]]), axis=1)
+        text, hashes = held_words(texts)
+        place = word_places(hashes, self.words)
+        held = np.unique(np.stack([text[place >= 0], place[place >= 0]]), axis=1)
         total = self.bias + np.bincount(held[0], self.weights[held[1]], len(texts))
         return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
 
 
+def held_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts' numbers, ascending, and the hashes of their words and beginnings of words."""
+    words = split_words(texts, ALNUM, LOWER)
+    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    owners, hashes = [text], [word_hashes(words)]
+    for size in BEGINNINGS:
+        longer = words.end - words.start > size
+        start = words.start[longer]
+        owners.append(text[longer])
+        # Marked by its length, a beginning differs from a whole word with the same letters.
+        hashes.append(word_hashes(words._replace(start=start, end=start + size)) ^ np.uint64(size))
+    owner = np.concatenate(owners)
+    order = np.argsort(owner, kind="stable")
+    return owner[order], np.concatenate(hashes)[order]
+
+
 def word_places(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Where each hash stands in a sorted list; -1 if it is not there."""
     if not len(words):
@@ -48,44 +67,47 @@ def word_places(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     return np.where(words[at] == hashes, at, -1)
 
 
-def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], most: int, least_texts: int,
-                  ratio: float) -> np.ndarray:
-    """Words held by a ``ratio`` times larger share of toxic texts, the surest first."""
+def telling_words(toxic: list[np.ndarray], unlabelled: list[np.ndarray], least_texts: int, ratio: float) -> np.ndarray:
+    """All words that a ``ratio`` times larger share of the toxic texts holds, in ascending order."""
     words, here = np.unique(np.concatenate(toxic), return_counts=True)
     words, here = words[here >= least_texts], here[here >= least_texts]
-    found, count = np.unique(np.concatenate(unlabelled), return_counts=True)
-    place = word_places(words, found)
-    there = np.where(place >= 0, count[place], 0) if len(found) else np.zeros(len(words))
-    p, q = here / len(toxic), (there + 1) / (len(unlabelled) + 1)
-    surplus = np.where(p > ratio * q, here * np.log(p / q), 0.0)
-    best = np.argsort(-surplus, kind="stable")[:most]
-    return np.sort(words[best[surplus[best] > 0]])
+    place = word_places(np.concatenate(unlabelled), words)
+    there = np.bincount(place[place >= 0], minlength=len(words))
+    return words[here / len(toxic) > ratio * (there + 1) / (len(unlabelled) + 1)]
 
 
-def fit_toxicity(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, most_words: int = 300,
-                 least_texts: int = 3, ratio: float = 5.0, penalty: float = 0.01, steps: int = 600, rate: float = 0.05) -> ToxicityModel:
+class HeldWords:
+    """Which telling words each text of a sample holds: a table of zeros and ones, kept as its ones."""
+
+    def __init__(self, texts: list[np.ndarray], words: np.ndarray):
+        place = word_places(np.concatenate(texts), words)
+        self.text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])[place >= 0]
+        self.word = place[place >= 0]
+        self.texts, self.words = len(texts), len(words)
+
+    def chances(self, weights: np.ndarray) -> np.ndarray:
+        total = np.bincount(self.text, weights[self.word], self.texts) + weights[-1]
+        return 1 / (1 + np.exp(-np.clip(total, -500, 500)))
+
+    def slope(self, errors: np.ndarray) -> np.ndarray:
+        """The mean over all texts of each word's error, and that of the bias."""
+        return np.append(np.bincount(self.word, errors[self.text], self.words), errors.sum()) / self.texts
+
+
+def fit_toxicity(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, least_texts: int = 3,
+                 ratio: float = 2.0, penalty: float = 0.02, steps: int = 600, rate: float = 0.05) -> ToxicityModel:
     """Minimise the non-negative risk over the two samples of word sets."""
     if not toxic or not unlabelled:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -500.0)
-    words = telling_words(toxic, unlabelled, most_words, least_texts, ratio)
-
-    def table(texts: list[np.ndarray]) -> np.ndarray:
-        out = np.zeros((len(texts), len(words) + 1), np.float32)
-        out[:, -1] = 1
-        for row, held in enumerate(texts):
-            place = word_places(held, words)
-            out[row, place[place >= 0]] = 1
-        return out
-
-    positive, mixed = table(toxic), table(unlabelled)
+    words = telling_words(toxic, unlabelled, least_texts, ratio)
+    positive, mixed = HeldWords(toxic, words), HeldWords(unlabelled, words)
     weights = np.zeros(len(words) + 1)
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
     for step in range(1, steps + 1):
-        p = 1 / (1 + np.exp(-positive @ weights))
-        u = 1 / (1 + np.exp(-mixed @ weights))
+        p, u = positive.chances(weights), mixed.chances(weights)
         # Slopes of the logistic loss: toxic called toxic, and both samples called harmless.
-        as_toxic = prior * (positive.T @ (p - 1)) / len(p)
-        as_harmless = mixed.T @ u / len(u) - prior * (positive.T @ p) / len(p)
+        as_toxic = prior * positive.slope(p - 1)
+        as_harmless = mixed.slope(u) - prior * positive.slope(p)
         risk = prior * np.log(np.maximum(1 - p, 1e-12)).mean() - np.log(np.maximum(1 - u, 1e-12)).mean()
         slope = as_toxic + as_harmless if risk >= 0 else -as_harmless
         slope[:-1] += penalty / len(toxic) * weights[:-1]
@@ -95,12 +117,12 @@ def fit_toxicity(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: f
 
 
 def word_sets(docs: DataFrame) -> DataFrame:
-    """``doc_id, words``: hashes of the distinct words of each text."""
+    """``doc_id, words``: hashes of the distinct words and beginnings of words of each text."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            words = split_words(batch.column("text"), ALNUM, LOWER)
-            sets = [np.unique(x) for x in np.split(word_hashes(words), words.first[1:-1])]
+            text, hashes = held_words(batch.column("text"))
+            sets = [np.unique(x) for x in np.split(hashes, np.searchsorted(text, np.arange(1, batch.num_rows)))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.ListArray.from_arrays(
                     pa.array(np.cumsum([0, *map(len, sets)]), pa.int32()),
