@@ -59,3 +59,15 @@ def test_only_damaged_texts_are_repaired(spark):
     items = spark.createDataFrame([(1, "CafÃ© &amp; t\\u00e9", None), (2, "Café", "sano"), (3, None, None)],
                                   "product_id long, name string, description string")
     assert [tuple(r) for r in maintenance.repair_catalog_text(items).collect()] == [(1, "Café & té", None)]
+
+
+@pytest.mark.parametrize("job", [search.match_substring, search.score_similarity])
+def test_matches_are_found_where_the_products_lie(spark, stored, capsys, job):
+    items = products(spark, stored, "product_id long, name string, description string", [
+        (1, "Tornillo 8_m", "a\\b"), (2, "___", None), (3, "TORNILLO", "100 %"), (4, "x", "")])
+    found = job(requests(spark, "tornillo", "TORN%LO", "a\\b", "___", "%%", "t_rn", "nada"), items, stored.brands)
+    pairs = sorted((r["query_id"], r["product_id"]) for r in found.collect())
+    assert pairs == [(0, 1), (0, 3), (1, 1), (1, 3), (2, 1), (3, 1), (3, 2), (3, 3),
+                     (4, 1), (4, 2), (4, 3), (4, 4), (5, 1), (5, 3)]
+    found.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
