@@ -5,7 +5,9 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from catalogforge.functions import trigrams as tg
 from catalogforge.operators import search
 from catalogforge.plans import backfill, maintenance
 from catalogforge.sources.tables import load_catalog
@@ -71,3 +73,10 @@ def test_matches_are_found_where_the_products_lie(spark, stored, capsys, job):
                      (4, 1), (4, 2), (4, 3), (4, 4), (5, 1), (5, 3)]
     found.explain()
     assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_trigrams_as_numbers_are_as_distinct_as_trigrams(spark):
+    texts = spark.createDataFrame([("Tornillo 8 mm",), ("",), (None,), ("ñandú 𝒜𝒜a é́",), ("aaaa",)], "t string")
+    for row in texts.select(tg.word_trigrams(F.col("t")).alias("a"), tg.trigram_codes(F.col("t")).alias("b")).collect():
+        points = [sum(ord(c) << shift for c, shift in zip(gram, (42, 21, 0), strict=True)) for gram in row["a"]]
+        assert row["b"] == points
