@@ -80,3 +80,9 @@ def test_trigrams_as_numbers_are_as_distinct_as_trigrams(spark):
     for row in texts.select(tg.word_trigrams(F.col("t")).alias("a"), tg.trigram_codes(F.col("t")).alias("b")).collect():
         points = [sum(ord(c) << shift for c, shift in zip(gram, (42, 21, 0), strict=True)) for gram in row["a"]]
         assert row["b"] == points
+
+
+def test_only_steps_of_relevance_that_can_hold_first_rows_are_ranked(spark):
+    found = spark.createDataFrame([(g, s) for g in (1, 2) for s in range(5) for _ in range(2 * g)], "group long, step int")
+    left = search._leading(found, 3).groupBy("group", "step").count().collect()
+    assert sorted(map(tuple, left)) == [(1, 0, 2), (1, 1, 2), (2, 0, 4)]
