@@ -86,3 +86,12 @@ def test_only_steps_of_relevance_that_can_hold_first_rows_are_ranked(spark):
     found = spark.createDataFrame([(g, s) for g in (1, 2) for s in range(5) for _ in range(2 * g)], "group long, step int")
     left = search._leading(found, 3).groupBy("group", "step").count().collect()
     assert sorted(map(tuple, left)) == [(1, 0, 2), (1, 1, 2), (2, 0, 4)]
+
+
+def test_postings_are_made_without_gathering_them(spark, stored, capsys):
+    items = products(spark, stored, "product_id long, name string, description string", [(1, "Abab", "abab"), (2, "é1", None)])
+    postings = search.ngram_postings(search.search_view(items, stored.brands))
+    assert sorted(map(tuple, postings.collect())) == [
+        ("aba", "description", 1), ("aba", "name", 1), ("bab", "description", 1), ("bab", "name", 1)]
+    postings.explain()
+    assert "HashAggregate" not in capsys.readouterr().out
