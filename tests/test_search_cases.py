@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalogforge.functions import trigrams as tg
-from catalogforge.operators import search
+from catalogforge.operators import fuzzy_search, search
 from catalogforge.plans import backfill, maintenance
 from catalogforge.sources.tables import load_catalog
 
@@ -95,3 +95,26 @@ def test_postings_are_made_without_gathering_them(spark, stored, capsys):
         ("aba", "description", 1), ("aba", "name", 1), ("bab", "description", 1), ("bab", "name", 1)]
     postings.explain()
     assert "HashAggregate" not in capsys.readouterr().out
+
+
+def test_fuzzy_pairs_carry_numbers_for_long_texts(spark, stored, monkeypatch):
+    items = products(spark, stored, "product_id long, name string", [(1, "tornilo"), (2, "tornilo"), (3, "clavo")])
+    compared = []
+
+    def similar_texts(patterns, texts, threshold, compare=fuzzy_search.similar_texts):
+        compared.append(dict(texts.dtypes))
+        return compare(patterns, texts, threshold)
+
+    monkeypatch.setattr(fuzzy_search, "similar_texts", similar_texts)
+    found = fuzzy_search.search_fuzzy(requests(spark, "tornillo"), items, stored.brands).collect()
+    assert sorted(r["product_id"] for r in found) == [1, 2]
+    assert compared == [{"text_id": "bigint", "grams": "array<bigint>"}]
+
+
+def test_a_product_found_by_text_and_by_stem_is_ranked_once(spark, stored):
+    items = products(spark, stored, "product_id long, name string, description string", [
+        (1, "Tornillo", "tornillos"), (2, "Caja", "con tornillo"), (3, "TORNILLOS", None)])
+    asked = requests(spark, "tornillo", "tornillos", "Tornillo")
+    found = search.search_ranked(asked, items, stored.brands, stored.families, limit=2).collect()
+    assert sorted((r["query_id"], r["rank"], r["product_id"]) for r in found) == [
+        (0, 1, 1), (0, 2, 3), (1, 1, 3), (1, 2, 1), (2, 1, 1), (2, 2, 3)]
