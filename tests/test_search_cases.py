@@ -118,3 +118,13 @@ def test_a_product_found_by_text_and_by_stem_is_ranked_once(spark, stored):
     found = search.search_ranked(asked, items, stored.brands, stored.families, limit=2).collect()
     assert sorted((r["query_id"], r["rank"], r["product_id"]) for r in found) == [
         (0, 1, 1), (0, 2, 3), (1, 1, 3), (1, 2, 1), (2, 1, 1), (2, 2, 3)]
+
+
+def test_a_product_is_only_looked_up_by_runs_that_searches_need(spark, stored):
+    text = " ".join(f"pieza {i} de acero" for i in range(300))
+    items = products(spark, stored, "product_id long, name string, description string", [(1, "Tornillo", text), (2, "__", None)])
+    wanted = search.wanted_keys(search.request_patterns(requests(spark, "tornillo", "__", "ac")))
+    keys = {r["product_id"]: r["keys"] for r in search.search_texts(
+        search.search_view(items, stored.brands), wanted).select("product_id", "keys").collect()}
+    assert {"tor", "llo", "ac", "__"} <= set(keys[1]) and "__" in keys[2]
+    assert len(keys[1]) == len(set(keys[1])) < 20
