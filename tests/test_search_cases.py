@@ -128,3 +128,18 @@ def test_a_product_is_only_looked_up_by_runs_that_searches_need(spark, stored):
         search.search_view(items, stored.brands), wanted).select("product_id", "keys").collect()}
     assert {"tor", "llo", "ac", "__"} <= set(keys[1]) and "__" in keys[2]
     assert len(keys[1]) == len(set(keys[1])) < 20
+
+
+def test_frequent_searches_only_meet_the_most_relevant_products(spark, monkeypatch):
+    monkeypatch.setattr(search, "FIRST_SLICE", 10)
+    texts = spark.createDataFrame([(i, 0 if i < 5 else 1) for i in range(200)], "product_id long, step int")
+    groups = spark.createDataFrame([(1, "frequent"), (2, "rare")], "group long, pattern string")
+    met = []
+
+    def find(groups, texts):
+        met.append((sorted(r["group"] for r in groups.collect()), texts.count()))
+        return groups.join(texts, F.expr("pattern = 'frequent' OR product_id % 100 = 3"))
+
+    found = search._leading_matches(groups, texts, find, 3).groupBy("group").count().collect()
+    assert met == [([1, 2], 5), ([2], 195)]
+    assert sorted(map(tuple, found)) == [(1, 5), (2, 2)]
