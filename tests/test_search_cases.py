@@ -143,3 +143,18 @@ def test_frequent_searches_only_meet_the_most_relevant_products(spark, monkeypat
     found = search._leading_matches(groups, texts, find, 3).groupBy("group").count().collect()
     assert met == [([1, 2], 5), ([2], 195)]
     assert sorted(map(tuple, found)) == [(1, 5), (2, 2)]
+
+
+def many_bolts(spark, stored, monkeypatch):
+    """Forty bolts and two nails, the nails least relevant, searched in slices of few products."""
+    monkeypatch.setattr(search, "FIRST_SLICE", 5)
+    monkeypatch.setattr(search, "SLICE_GROWTH", 4)
+    rows = [(i, f"Tornillo {i}", Decimal(i)) for i in range(3, 43)] + [(1, "Clavo", Decimal(1)), (2, "Clavo", None)]
+    return products(spark, stored, "product_id long, name string, relevance decimal(5,2)", rows)
+
+
+def test_tiered_search_fills_up_from_less_relevant_products(spark, stored, monkeypatch):
+    items = many_bolts(spark, stored, monkeypatch)
+    found = search.search_batch(requests(spark, "tornillo", "clavo", "o 4"), items, stored.brands, stored.families, limit=4).collect()
+    assert sorted((r["query_id"], r["rank"], r["product_id"]) for r in found) == [
+        (0, 1, 42), (0, 2, 41), (0, 3, 40), (0, 4, 39), (1, 1, 1), (1, 2, 2), (2, 1, 42), (2, 2, 41), (2, 3, 40), (2, 4, 4)]
