@@ -158,3 +158,9 @@ def test_tiered_search_fills_up_from_less_relevant_products(spark, stored, monke
     found = search.search_batch(requests(spark, "tornillo", "clavo", "o 4"), items, stored.brands, stored.families, limit=4).collect()
     assert sorted((r["query_id"], r["rank"], r["product_id"]) for r in found) == [
         (0, 1, 42), (0, 2, 41), (0, 3, 40), (0, 4, 39), (1, 1, 1), (1, 2, 2), (2, 1, 42), (2, 2, 41), (2, 3, 40), (2, 4, 4)]
+
+
+def test_counts_include_less_relevant_products(spark, stored, monkeypatch):
+    items, asked = many_bolts(spark, stored, monkeypatch), requests(spark, "tornillo", "clavo", "nada")
+    found = search.search_batch(asked, items, stored.brands, stored.families, limit=4)
+    assert sorted(map(tuple, search.returned_counts(found, asked).collect())) == [(0, 4), (1, 2), (2, 0)]
