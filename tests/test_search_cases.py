@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from catalogforge.functions import spanish
 from catalogforge.functions import trigrams as tg
 from catalogforge.operators import fuzzy_search, search
 from catalogforge.plans import backfill, maintenance
@@ -164,3 +166,24 @@ def test_counts_include_less_relevant_products(spark, stored, monkeypatch):
     items, asked = many_bolts(spark, stored, monkeypatch), requests(spark, "tornillo", "clavo", "nada")
     found = search.search_batch(asked, items, stored.brands, stored.families, limit=4)
     assert sorted(map(tuple, search.returned_counts(found, asked).collect())) == [(0, 4), (1, 2), (2, 0)]
+
+
+def test_every_distinct_word_is_stemmed_once(spark, stored, monkeypatch):
+    items = products(spark, stored, "product_id long, name string", [(i, "Tornillos de acero") for i in range(500)])
+    needed = search._needed_stems(search.request_patterns(requests(spark, "tornillo acero")))
+    stemmed, stem = spark.sparkContext.accumulator(0), spanish._stem_series
+
+    def counted(words: pd.Series) -> pd.Series:
+        stemmed.add(len(words))
+        return stem(words)
+
+    monkeypatch.setattr(spanish, "stem_udf", F.pandas_udf(counted, "string"))
+    assert search._stems_of_products(needed, items).count() == 500
+    assert 0 < stemmed.value <= 4
+
+
+def test_runs_are_the_windows_of_every_text(spark):
+    texts = spark.createDataFrame([("a\0\0b", "\U0001f600x\U0001f600"), ("", None), ("ab", "cde"), ("aaaa", "aaa")], "a string, b string")
+    windows = F.array_sort(F.array_distinct(F.flatten(F.array(*[tg.windows(F.col(c), n) for c in "ab" for n in (1, 2, 3)]))))
+    both = texts.select(windows.alias("old"), F.array_sort(tg.runs(F.array("a", "b"), (1, 2, 3))).alias("new")).collect()
+    assert len(both) == 4 and all(r["old"] == r["new"] for r in both)
