@@ -189,3 +189,17 @@ def test_run_ingest_writes_snapshot_quarantine_and_audit(spark, small):
     with pytest.raises(Exception):
         ingest.run_ingest(load_catalog(spark, small), read_table(spark, small, "feed_responses"), out,
                           run_ts=run_ts)
+
+
+def test_merged_rows_are_made_once_when_ids_are_given(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(name: str) -> str:
+        made.add(1)
+        return name
+
+    rows = spark.createDataFrame([(1, "a"), (None, "b"), (None, "c")], "brand_id long, name string") \
+        .withColumn("name", F.udf(counted, "string")("name")).withColumn("created_at", F.lit(None).cast("timestamp"))
+    found = ingest.assign_ids(rows, rows.select("brand_id").where("brand_id = 1"), "brand_id", F.col("name"), dt.datetime(2026, 1, 1))
+    assert sorted((r["brand_id"], r["name"]) for r in found.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+    assert made.value == 3
