@@ -187,3 +187,30 @@ def test_runs_are_the_windows_of_every_text(spark):
     windows = F.array_sort(F.array_distinct(F.flatten(F.array(*[tg.windows(F.col(c), n) for c in "ab" for n in (1, 2, 3)]))))
     both = texts.select(windows.alias("old"), F.array_sort(tg.runs(F.array("a", "b"), (1, 2, 3))).alias("new")).collect()
     assert len(both) == 4 and all(r["old"] == r["new"] for r in both)
+
+
+def test_requests_that_differ_in_the_least_relevance_are_searched_once(spark, stored):
+    items = products(spark, stored, "product_id long, name string, relevance decimal(5,2)", [
+        (1, "Tornillo", Decimal(9)), (2, "Tornillo", Decimal(5)), (3, "Tornillo", None)])
+    asked = requests(spark, *["tornillo"] * 4).withColumn("min_relevance", F.element_at(
+        F.array(F.lit(None), F.lit(0.0), F.lit(5.0), F.lit(5.01)), F.col("query_id").cast("int") + 1))
+    assert search._request_groups(asked)[1].count() == 1
+    for job in (search.search_batch, search.search_ranked):
+        found = job(asked, items, stored.brands, stored.families).collect()
+        assert sorted((r["query_id"], r["rank"], r["product_id"]) for r in found) == [
+            (0, 1, 1), (0, 2, 2), (0, 3, 3), (1, 1, 1), (1, 2, 2), (1, 3, 3), (2, 1, 1), (2, 2, 2), (3, 1, 1)]
+
+
+def test_facets_lead_to_the_products_that_pass_them(spark, stored):
+    items = products(spark, stored, "product_id long, name string, supplier_name string, brand_id long, family_id long", [
+        (1, "Tornillo", "Norte", 1, 2), (2, "Tornillo", "Norte", 2, None), (3, "Tornillo", None, 1, 1), (4, "Tornillo", "Sur", None, 2)])
+    brands = spark.createDataFrame([(1, "Fema"), (2, "Ferro")], "brand_id long, name string")
+    families = spark.createDataFrame([(1, "Metal", None), (2, "Clavos", 1)], "family_id long, name string, parent_id long")
+    asked = spark.createDataFrame(
+        [(0, "tornillo", "FE", None, None, None), (1, "tornillo", "fema", "metal", "", None), (2, "tornillo", None, "clavos", "nor", None),
+         (3, "tornillo", None, None, "%", None), (4, "tornillo", "nada", None, None, None), (5, "tornillo", None, "_etal", None, None)],
+        "query_id long, q string, brand string, family string, supplier string, min_relevance double")
+    for job in (search.search_batch, search.search_ranked):
+        found = job(asked, items, brands, families).collect()
+        assert sorted((r["query_id"], r["product_id"]) for r in found) == [
+            (0, 1), (0, 2), (0, 3), (1, 1), (1, 3), (2, 1), (3, 1), (3, 2), (3, 4), (5, 1), (5, 3), (5, 4)]
