@@ -12,6 +12,7 @@ from catalogforge.functions import spanish
 from catalogforge.functions import text as tx
 from catalogforge.functions import trigrams as tg
 from catalogforge.operators import records as rec
+from catalogforge.plans import maintenance
 
 BARCODES = [
     # value, valid, lenient, strict, canonical
@@ -138,3 +139,17 @@ def test_similarity_examples(spark):
 ])
 def test_spanish_stems(word, expected):
     assert spanish.stem(word) == expected
+
+
+def test_escapes_are_decoded_once_and_pairs_are_joined(spark):
+    # Made-up texts with literal escapes: pairs, halves of pairs, escaped backslashes and line breaks.
+    cases = {r"\u00e9x\u00C9": "éxÉ", r"\ud83d\ude00": "😀", r"\ud83d\u00e9": "\\ud83dé", r"\ude00\ud83d": r"\ude00\ud83d",
+             r"\ud83d\ud83d\ude00": "\\ud83d😀", r"\\u0041\u12": r"\A\u12", "a\n\\u005cu0041": "a\n\\u0041", "": "", "\\": "\\"}
+    rows = spark.createDataFrame([*cases.items(), (None, None)], "t string, e string")
+    assert all(r["d"] == r["e"] for r in rows.select("e", tx.decode_escapes("t").alias("d")).collect())
+
+
+def test_repaired_text_is_made_once(spark, capsys):
+    items = spark.createDataFrame([(1, "a", "b")], "product_id long, name string, description string")
+    maintenance.repair_summary(items).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
